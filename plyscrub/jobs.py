@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyscrub.operators import checks, replay, reports, shape
-from plyscrub.sources.tables import read_table, select_parts
+from plyscrub.operators import checks, dedupe, feed, replay, reports, sampling, sequences, shape, shards
+from plyscrub.plans import clean
+from plyscrub.session import shared_dir
+from plyscrub.sources.tables import check_part_range, read_table, select_parts
 
 GAMES = "game_moves"
 
@@ -165,3 +167,246 @@ def ply_length_histogram(spark: SparkSession, base: str) -> DataFrame:
 def ingest_lag_report(spark: SparkSession, base: str) -> DataFrame:
     """Per month of play: late ingestion and corruption."""
     return reports.ingest_lag_report(_judged(spark, base))
+
+
+# ----- cleaning ----------------------------------------------------------------------
+def scan_part_range(spark: SparkSession, base: str, start: int | None = 2, end: int | None = 3) -> DataFrame:
+    """The rows of dataset files start..end (both None for all)."""
+    return select_parts(_games(spark, base), start, end)
+
+
+def part_load_status(spark: SparkSession, base: str, start: int = 1, end: int = 12) -> DataFrame:
+    """Per requested file number: 'ok' with its games, or 'missing'."""
+    check_part_range(start, end)
+    counts = (select_parts(_games(spark, base), start, end).groupBy("part")
+              .agg(F.count(F.lit(1)).alias("n_games")))
+    wanted = spark.range(start, end + 1).select(F.col("id").cast("int").alias("part"))
+    n = F.coalesce(F.col("n_games"), F.lit(0)).cast("bigint")
+    return wanted.join(counts, "part", "left").select(
+        "part", F.when(n > 0, F.lit("ok")).otherwise(F.lit("missing")).alias("status"),
+        n.alias("n_games"), F.lit(None).cast("string").alias("error"))
+
+
+def drop_corrupted(spark: SparkSession, base: str) -> DataFrame:
+    """The table without its corrupt games (dropped by key), every column unchanged."""
+    judged = clean.stage(_judged(spark, base), shared_dir(spark, "verdicts"))
+    return clean.drop_corrupted(judged)
+
+
+def clean_dataset(spark: SparkSession, base: str, start: int | None = None, end: int | None = None,
+                  dst: str | None = None) -> DataFrame:
+    """Replay, write clean rows, rejects and report; return the run summary."""
+    return clean.clean_dataset(spark, _games(spark, base), dst, start, end)
+
+
+def verify_clean_output(spark: SparkSession, base: str) -> DataFrame:
+    """Clean the whole table, then replay the clean rows again and account for every row."""
+    dst = shared_dir(spark, "verify")
+    clean.clean_dataset(spark, _games(spark, base), dst)
+    judged = spark.read.parquet(f"{dst}/verdicts")
+    cleaned = spark.read.parquet(f"{dst}/clean")
+    return clean.verify_clean_output(judged, cleaned)
+
+
+def null_id_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Rows without a usable game id, written aside with their verdict."""
+    return clean.null_id_quarantine(spark, _games(spark, base))
+
+
+# ----- duplicates -------------------------------------------------------------------------
+def dedupe_exact_rows(spark: SparkSession, base: str) -> DataFrame:
+    """One copy of each fully identical row, with its number of copies."""
+    return dedupe.dedupe_exact_rows(_games(spark, base))
+
+
+def duplicate_game_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Ids carried by more than one different row."""
+    return dedupe.duplicate_game_ids(_games(spark, base))
+
+
+def identical_move_games(spark: SparkSession, base: str) -> DataFrame:
+    """Long move lists recorded under several game ids."""
+    return dedupe.identical_move_games(_games(spark, base))
+
+
+def duplicate_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Ids linked transitively through shared long move lists."""
+    return dedupe.duplicate_clusters(_games(spark, base))
+
+
+def normalize_player_handles(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw handle spelling mapped to one normalized handle."""
+    return dedupe.normalize_player_handles(_games(spark, base))
+
+
+# ----- samples and sketches ---------------------------------------------------------------
+def approx_distinct_game_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct game ids (HyperLogLog++) and exact non-NULL id rows."""
+    return sampling.approx_distinct(_games(spark, base), "game_id")
+
+
+def approx_ply_count_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate quantiles of the declared length."""
+    return sampling.approx_quantiles(shape.with_ply_count(_games(spark, base)), "ply_count")
+
+
+def estimate_corrupt_rate(spark: SparkSession, base: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+    """Corruption rate estimated by replaying a random tenth of the rows."""
+    judged = replay.judge_games(sampling.bernoulli_sample(_games(spark, base), fraction, seed))
+    return judged.agg(F.count(F.lit(1)).alias("sampled"),
+                      reports.pct(F.count_if(F.col("reason").isNotNull()), F.count(F.lit(1)), 10)
+                      .alias("corrupt_pct_est"))
+
+
+def sample_rejects_per_reason(spark: SparkSession, base: str, k: int = 20, seed: int = 7) -> DataFrame:
+    """Up to k random rejects per reason for review by hand."""
+    rejects = _judged(spark, base).where(F.col("reason").isNotNull()).select(
+        "reason", "part", "game_id", "fail_ply", "fail_token", "PlyCount")
+    return sampling.sample_per_group(rejects, ["reason"], k, seed).drop("PlyCount")
+
+
+def stratified_sample_by_part(spark: SparkSession, base: str, k: int = 100, seed: int = 7) -> DataFrame:
+    """k random rows from every dataset file."""
+    return sampling.sample_per_group(_games(spark, base), ["part"], k, seed)
+
+
+def _openings(spark: SparkSession, base: str) -> DataFrame:
+    games = _games(spark, base)
+    judged = replay.judge_games(games)
+    playable = judged.where(F.col("is_valid") & (F.col("plies_applied") >= 4))
+    return playable.select(F.concat_ws(" ", "W1", "B1", "W2", "B2").alias("opening"))
+
+
+def top_openings(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty most common four-ply openings among playable games."""
+    return sampling.top_values(_openings(spark, base), "opening", 20)
+
+
+def approx_top_openings(spark: SparkSession, base: str) -> DataFrame:
+    """Openings that start at least 1% of playable games."""
+    openings = clean.stage(_openings(spark, base), shared_dir(spark, "openings"), None)
+    return sampling.heavy_hitters(openings, "opening", 0.01)
+
+
+def approx_distinct_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct positions reached in the playable parts of all games."""
+    trace = replay.position_trace(_games(spark, base), legal_moves=False)
+    return trace.agg(F.approx_count_distinct("fen", 0.01).cast("double").alias("est_positions"),
+                     F.count(F.lit(1)).alias("plies"))
+
+
+# ----- shards --------------------------------------------------------------------------------
+SHARDS = 16
+
+
+def balanced_shards(spark: SparkSession, base: str, n: int = SHARDS) -> DataFrame:
+    """Every game assigned to one of n shards of near-equal total declared plies."""
+    games = _games(spark, base).select("part", "game_id", "PlyCount")
+    return shards.balanced_shards(games, shards.ply_weight(F.col("PlyCount")), n).select(
+        "part", "game_id", "weight", "shard")
+
+
+def write_balanced_shards(spark: SparkSession, base: str, n: int = SHARDS, dst: str | None = None) -> DataFrame:
+    """Write the clean games into n files of near-equal total plies; report each shard."""
+    dst = dst or shared_dir(spark, "shards")
+    judged = clean.stage(_judged(spark, base), f"{dst}/verdicts")
+    kept = clean.stage(clean.drop_corrupted(judged), f"{dst}/kept", None)
+    sharded = shards.balanced_shards(kept, shards.ply_weight(F.col("PlyCount")), n)
+    staged = clean.stage(sharded, f"{dst}/staged", None)
+    shards.write_shards(staged, n, f"{dst}/shards")
+    totals = shards.shard_totals(spark.read.parquet(f"{dst}/shards"))
+    every = spark.range(n).select(F.col("id").cast("int").alias("shard"))
+    return every.join(totals, "shard", "left").select(
+        "shard", F.coalesce("n_games", F.lit(0)).cast("bigint").alias("n_games"),
+        F.coalesce("total_weight", F.lit(0)).cast("bigint").alias("total_weight"))
+
+
+# ----- keyed sequences -----------------------------------------------------------------------
+def _rules(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return sequences.rule_set(read_table(spark, base, "sequence_rules"), name)
+
+
+def validate_chat_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Conversation roles checked against the chat transition rules."""
+    conv = read_table(spark, base, "conversations").dropDuplicates()
+    v = sequences.validate_sequences(conv, "conv_id", [F.col("turn"), F.col("role"), F.col("text")], "role",
+                                     _rules(spark, base, "chat"))
+    return v.select("conv_id", "is_valid", "reason", "fail_pos", "steps_applied", "final_state")
+
+
+def validate_funnel_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """User event logs checked against the funnel rules; a purchase completes a sequence."""
+    events = read_table(spark, base, "events").where(F.col("user_id").isNotNull()).dropDuplicates()
+    return sequences.validate_sequences(
+        events, "user_id", [F.col("ts"), F.col("event_id"), F.col("event_type"), F.col("value"), F.col("props")],
+        "event_type", _rules(spark, base, "funnel"))
+
+
+def validate_feed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Broadcast message kinds checked against the feed rules."""
+    messages = feed.dedupe_messages(read_table(spark, base, "ply_feed"))
+    return sequences.validate_sequences(messages, "game_id", [F.col("sent_at"), F.col("msg_id")], "kind",
+                                        _rules(spark, base, "feed"))
+
+
+def sequence_rule_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Repeated or contradictory rules in the transition table."""
+    return sequences.sequence_rule_conflicts(read_table(spark, base, "sequence_rules"))
+
+
+# ----- broadcast feed (batch form) -----------------------------------------------------------
+def _messages(spark: SparkSession, base: str) -> DataFrame:
+    return feed.dedupe_messages(read_table(spark, base, "ply_feed"))
+
+
+def _games_of_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Assembled broadcast games; the deduplicated messages are checkpointed because
+    assembly reads them three times (moves, end messages, game ids)."""
+    return feed.assemble_games(_messages(spark, base).checkpoint())
+
+
+def feed_dedupe_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Each broadcast message once: the earliest received copy."""
+    return _messages(spark, base)
+
+
+def feed_assemble_games(spark: SparkSession, base: str) -> DataFrame:
+    """One ordered move list per broadcast game."""
+    return feed.assembled_view(_games_of_feed(spark, base))
+
+
+def feed_gap_report(spark: SparkSession, base: str) -> DataFrame:
+    """Broadcast games with ply messages missing before their latest ply."""
+    return feed.gap_report(_games_of_feed(spark, base))
+
+
+def feed_late_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Messages behind a ten-minute event-time watermark on arrival."""
+    return feed.late_messages(_messages(spark, base))
+
+
+def feed_hourly_move_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Moves per hour of play, late messages left out."""
+    messages = clean.stage(_messages(spark, base), shared_dir(spark, "feed"), None)
+    return feed.hourly_move_counts(messages, feed.late_messages(messages))
+
+
+def feed_game_status(spark: SparkSession, base: str) -> DataFrame:
+    """Live status per broadcast game."""
+    return feed.game_status(_messages(spark, base))
+
+
+def feed_invalid_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Move messages with missing or malformed tokens."""
+    return feed.invalid_tokens(_messages(spark, base))
+
+
+def feed_validate_games(spark: SparkSession, base: str) -> DataFrame:
+    """Replay verdict of every finished broadcast game."""
+    judged = feed.judge_finished(_games_of_feed(spark, base))
+    return judged.select("game_id", *replay.VERDICT_COLUMNS)
+
+
+def feed_archive_append(spark: SparkSession, base: str) -> DataFrame:
+    """Finished, playable broadcast games in packed archive form."""
+    return feed.archive_rows(feed.judge_finished(_games_of_feed(spark, base)))

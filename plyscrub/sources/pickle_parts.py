@@ -1,0 +1,122 @@
+"""The pickle bridge: zip-compressed pickled pandas part files in and out.
+
+Archives in this format hold one wide, id-indexed data frame per dataset file,
+named ``<prefix><part>.pkl``. Decoding runs on executors (one file per task);
+a pickle cannot be split, so each part must fit in one worker's memory.
+
+Loading a pickle can execute code, so reading requires ``trusted=True``.
+Writing uses Python file I/O on the executors, so the destination must be a
+folder every executor mounts; each file is written under a temporary name and
+renamed into place so a reader never sees half a file.
+"""
+
+from __future__ import annotations
+
+import io
+import math
+import os
+import uuid
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from plyscrub.functions.notation import TURN_KEYS
+
+PREFIX = "chess_games_part_"
+
+
+def _cell(x):
+    if x is None or (isinstance(x, float) and math.isnan(x)) or x is pd.NA:
+        return None
+    return str(x)
+
+
+def wide_schema(extra: list[str]) -> T.StructType:
+    fields = [T.StructField("game_id", T.StringType()), T.StructField("part", T.IntegerType()),
+              T.StructField("PlyCount", T.StringType())]
+    fields += [T.StructField(k, T.StringType()) for k in TURN_KEYS]
+    fields += [T.StructField(c, T.StringType()) for c in extra]
+    return T.StructType(fields)
+
+
+def scan_pickle_parts(spark: SparkSession, folder: str, trusted: bool = False,
+                      extra_columns: list[str] | None = None, prefix: str = PREFIX) -> DataFrame:
+    """Read every ``<prefix><n>.pkl`` in ``folder`` as a wide game table.
+
+    The frame index becomes ``game_id`` and the number in the file name ``part``.
+    NaN and missing columns become NULL; ``PlyCount`` and ``extra_columns`` are read as text.
+    """
+    if not trusted:
+        raise PermissionError("pickle files can run code when loaded; pass trusted=True for files you trust")
+    extra = list(extra_columns or [])
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", f"{prefix}*.pkl").load(folder)
+             .select(F.regexp_extract("path", rf"{prefix}(\d+)\.pkl$", 1).cast("int").alias("part"), "content"))
+    schema = wide_schema(extra)
+    names = schema.names
+
+    def decode(batches):
+        for pdf in batches:
+            for part, content in zip(pdf["part"].tolist(), pdf["content"].tolist()):
+                frame = pd.read_pickle(io.BytesIO(content), compression="zip")
+                cols = {"game_id": [_cell(i) for i in frame.index], "part": [part] * len(frame)}
+                for c in names[2:]:
+                    cols[c] = [_cell(v) for v in frame[c]] if c in frame.columns else [None] * len(frame)
+                yield pd.DataFrame(cols, columns=names)
+
+    return files.mapInPandas(decode, schema)
+
+
+def pickle_part_status(spark: SparkSession, folder: str, start: int, end: int, prefix: str = PREFIX) -> DataFrame:
+    """Per requested part: 'ok', 'empty', 'missing' or 'unreadable' (with the error), and its games."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", f"{prefix}*.pkl").load(folder)
+             .select(F.regexp_extract("path", rf"{prefix}(\d+)\.pkl$", 1).cast("int").alias("part"), "content")
+             .where(F.col("part").between(start, end)))
+    out = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("status", T.StringType()),
+                        T.StructField("n_games", T.LongType()), T.StructField("error", T.StringType())])
+
+    def probe(batches):
+        for pdf in batches:
+            rows = []
+            for part, content in zip(pdf["part"].tolist(), pdf["content"].tolist()):
+                try:
+                    frame = pd.read_pickle(io.BytesIO(content), compression="zip")
+                    n = len(frame) if len(frame.columns) else 0
+                    rows.append((part, "ok" if n else "empty", n, None))
+                except Exception as e:
+                    rows.append((part, "unreadable", 0, f"{type(e).__name__}: {e}"))
+            yield pd.DataFrame(rows, columns=out.names)
+
+    found = files.mapInPandas(probe, out)
+    wanted = spark.range(start, end + 1).select(F.col("id").cast("int").alias("part"))
+    return wanted.join(found, "part", "left").select(
+        "part", F.coalesce("status", F.lit("missing")).alias("status"),
+        F.coalesce("n_games", F.lit(0)).cast("bigint").alias("n_games"), "error")
+
+
+def write_pickle_parts(games: DataFrame, folder: str, prefix: str = PREFIX) -> DataFrame:
+    """Export each part of a wide game table as ``<prefix><part>.pkl``; returns (part, n_games).
+
+    Each part becomes one pandas frame indexed by game_id with turn cells as
+    text ('' for an empty cell). The whole part is held by one task, as the
+    format requires.
+    """
+    turn = set(TURN_KEYS)
+    keys = [k for k in TURN_KEYS if k in games.columns]
+    meta = [c for c in games.columns if c not in turn and c not in ("game_id", "part")]
+
+    def export(pdf: pd.DataFrame) -> pd.DataFrame:
+        part = int(pdf["part"].iloc[0])
+        frame = pd.DataFrame({c: pdf[c] for c in meta + keys})
+        for k in keys:
+            frame[k] = frame[k].fillna("")
+        frame.index = pdf["game_id"].tolist()
+        os.makedirs(folder, exist_ok=True)
+        final = os.path.join(folder, f"{prefix}{part}.pkl")
+        tmp = os.path.join(folder, f".{prefix}{part}.{uuid.uuid4().hex}.tmp")
+        frame.to_pickle(tmp, compression="zip")
+        os.replace(tmp, final)
+        return pd.DataFrame({"part": [part], "n_games": [len(frame)]})
+
+    return games.groupBy("part").applyInPandas(export, "part int, n_games bigint")
