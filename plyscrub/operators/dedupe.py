@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plyscrub.operators.replay import judge_games
 from plyscrub.operators.shape import packed, raw_cells
@@ -97,7 +98,7 @@ def duplicate_clusters(games: DataFrame, min_tokens: int = MIN_SHARED_TOKENS) ->
         F.col("id").alias("game_id"), F.col("label").alias("cluster"), "cluster_size")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalized_handle(raw: pd.Series) -> pd.Series:
     def one(x):
         if x is None:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from plyscrub.functions.notation import player_handle, turn_key
 from plyscrub.operators.shape import raw_cells
 
-CORRUPT = F.col("reason").isNotNull()
+def corrupt() -> Column:
+    """True for rows whose verdict has a reason."""
+    return F.col("reason").isNotNull()
 
 
 def pct(part: Column, whole: Column, digits: int) -> Column:
@@ -25,21 +27,21 @@ def pct(part: Column, whole: Column, digits: int) -> Column:
 
 def reject_log(judged: DataFrame) -> DataFrame:
     """Every corrupt row with where and why it failed."""
-    return judged.where(CORRUPT).select(
+    return judged.where(corrupt()).select(
         "part", "game_id", "reason", "fail_ply", turn_key(F.col("fail_ply")).alias("fail_turn"), "fail_token")
 
 
 def quarantine(judged: DataFrame) -> DataFrame:
     """Corrupt rows with every original column plus reason, fail_ply, fail_turn and fail_token."""
     drop = {"is_valid", "plies_applied", "ending"}
-    return judged.where(CORRUPT).select(
+    return judged.where(corrupt()).select(
         *[F.col(f"`{c}`") for c in judged.columns if c not in drop],
         turn_key(F.col("fail_ply")).alias("fail_turn"))
 
 
 def corrupted_ids(judged: DataFrame) -> DataFrame:
     """Distinct (part, game_id) keys with at least one corrupt row."""
-    return judged.where(CORRUPT).select("part", "game_id").distinct()
+    return judged.where(corrupt()).select("part", "game_id").distinct()
 
 
 def find_illegal_moves(judged: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def ply_count_audit_summary(judged: DataFrame, recorded: Column) -> DataFrame:
 def part_report(judged: DataFrame) -> DataFrame:
     """Per dataset file: games, corrupt games, rate to one decimal, declared and applied plies."""
     agg = judged.groupBy("part").agg(
-        F.count(F.lit(1)).alias("n_games"), F.count_if(CORRUPT).alias("n_corrupt"),
+        F.count(F.lit(1)).alias("n_games"), F.count_if(corrupt()).alias("n_corrupt"),
         F.coalesce(F.sum("ply_count"), F.lit(0)).cast("bigint").alias("declared_plies"),
         F.coalesce(F.sum("plies_applied"), F.lit(0)).cast("bigint").alias("plies_applied"))
     return agg.select("part", "n_games", "n_corrupt", pct(F.col("n_corrupt"), F.col("n_games"), 1).alias("corrupt_pct"),
@@ -97,7 +99,7 @@ def run_summary(judged: DataFrame, start: int | None, end: int | None) -> DataFr
     requested = (F.lit(end - start + 1) if start is not None else F.lit(None)).cast("bigint")
     agg = judged.agg(
         F.count_distinct("part").alias("parts_loaded"), F.count(F.lit(1)).alias("n_games"),
-        F.count_if(CORRUPT).alias("n_corrupt"),
+        F.count_if(corrupt()).alias("n_corrupt"),
         F.coalesce(F.sum("ply_count"), F.lit(0)).cast("bigint").alias("declared_plies"),
         F.coalesce(F.sum("plies_applied"), F.lit(0)).cast("bigint").alias("plies_applied"))
     return agg.select(
@@ -112,7 +114,7 @@ def reason_breakdown(judged: DataFrame) -> DataFrame:
     by = judged.groupBy("part", "reason").agg(F.count(F.lit(1)).alias("n_games"))
     total = F.sum("n_games").over(Window.partitionBy("part"))
     return (by.withColumn("share_pct", pct(F.col("n_games"), total, 2))
-            .where(CORRUPT).select("part", "reason", "n_games", "share_pct"))
+            .where(corrupt()).select("part", "reason", "n_games", "share_pct"))
 
 
 def fail_ply_histogram(judged: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ def fail_ply_histogram(judged: DataFrame) -> DataFrame:
 def corruption_by(judged: DataFrame, key: Column, name: str) -> DataFrame:
     """Games, corrupt games, rate to two decimals and mean plies applied per value of ``key``."""
     agg = judged.groupBy(key.alias(name)).agg(
-        F.count(F.lit(1)).alias("n_games"), F.count_if(CORRUPT).alias("n_corrupt"),
+        F.count(F.lit(1)).alias("n_games"), F.count_if(corrupt()).alias("n_corrupt"),
         F.avg("plies_applied").alias("mean_plies_applied"))
     return agg.select(name, "n_games", "n_corrupt", pct(F.col("n_corrupt"), F.col("n_games"), 2).alias("corrupt_pct"),
                       "mean_plies_applied")
@@ -144,7 +146,7 @@ def corruption_by_player(judged: DataFrame) -> DataFrame:
     return rows.groupBy("handle").agg(
         F.count(F.lit(1)).alias("n_games"),
         F.count_if(F.col("_white") == F.col("handle")).alias("n_as_white"),
-        F.count_if(CORRUPT).alias("n_corrupt"))
+        F.count_if(corrupt()).alias("n_corrupt"))
 
 
 def top_players(games: DataFrame, k: int = 10) -> DataFrame:
@@ -182,7 +184,7 @@ def ingest_lag_report(judged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_games"),
         F.count_if(lag > F.lit(7 * MICROS_PER_DAY)).alias("n_late"),
         F.floor(F.max(lag) / F.lit(MICROS_PER_DAY)).cast("bigint").alias("max_lag_days"),
-        F.count_if(CORRUPT).alias("n_invalid"))
+        F.count_if(corrupt()).alias("n_invalid"))
 
 
 def turn_column_coverage(wide: DataFrame) -> DataFrame:

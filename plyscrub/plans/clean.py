@@ -23,7 +23,8 @@ from plyscrub.operators.replay import VERDICT_COLUMNS
 from plyscrub.session import shared_dir
 from plyscrub.sources.tables import check_part_range, select_parts
 
-CORRUPT = F.col("reason").isNotNull()
+def corrupt():
+    return F.col("reason").isNotNull()
 
 
 def corrupt_keys(judged: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def corrupt_keys(judged: DataFrame) -> DataFrame:
     The distinct is a partial aggregation, so even a key repeated across a third of
     all rows reaches the join as one row.
     """
-    return judged.where(CORRUPT & F.col("game_id").isNotNull()).select("part", "game_id").distinct()
+    return judged.where(corrupt() & F.col("game_id").isNotNull()).select("part", "game_id").distinct()
 
 
 def clean_rows(judged: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def clean_dataset(spark: SparkSession, games: DataFrame, dst: str | None = None,
 def part_actions(judged: DataFrame) -> DataFrame:
     """Per part: 'rewritten', 'emptied' or 'unchanged', and how many rows are kept."""
     kept = clean_rows(judged).groupBy("part").agg(F.count(F.lit(1)).alias("n_kept"))
-    per_part = judged.groupBy("part").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(CORRUPT).alias("n_bad"))
+    per_part = judged.groupBy("part").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(corrupt()).alias("n_bad"))
     j = per_part.join(kept, "part", "left")
     n_kept = F.coalesce(F.col("n_kept"), F.lit(0)).cast("bigint")
     action = (F.when(F.col("n_bad") == 0, F.lit("unchanged"))
@@ -131,7 +132,7 @@ def verify_clean_output(judged_input: DataFrame, clean: DataFrame,
     again = replay.judge_games(clean, ply_limit)
     n_input = judged_input.agg(F.count(F.lit(1)).alias("n_input"),
                                F.count_if(F.col("is_valid")).alias("n_valid_input"))
-    n_clean = again.agg(F.count(F.lit(1)).alias("n_clean"), F.count_if(CORRUPT).alias("n_rejected_again"))
+    n_clean = again.agg(F.count(F.lit(1)).alias("n_clean"), F.count_if(corrupt()).alias("n_rejected_again"))
     return n_input.crossJoin(n_clean).select(
         "n_input", "n_clean", (F.col("n_input") - F.col("n_clean")).alias("n_dropped"), "n_rejected_again",
         (F.col("n_valid_input") - F.col("n_clean")).alias("n_dropped_valid"))
