@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyscrub.operators import checks, dedupe, feed, replay, reports, sampling, sequences, shape, shards
-from plyscrub.plans import clean
+from plyscrub.operators import checks, dedupe, feed, replay, reports, runlog, sampling, sequences, shape, shards
+from plyscrub.plans import clean, incremental
+from plyscrub.sources import pickle_parts
+from plyscrub.streaming import clean as streaming
 from plyscrub.session import shared_dir
-from plyscrub.sources.tables import check_part_range, read_table, select_parts
+from plyscrub.sources.tables import check_part_range, read_table, select_parts, stream_table
 
 GAMES = "game_moves"
 
@@ -121,6 +123,12 @@ def position_trace(spark: SparkSession, base: str) -> DataFrame:
     return replay.position_trace(_games(spark, base))
 
 
+def throughput_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Games and plies per second of one replay pass over the whole table."""
+    games = _games(spark, base)
+    return reports.throughput_metrics(games, replay.judge_games(games))
+
+
 # ----- reports ---------------------------------------------------------------------
 def part_report(spark: SparkSession, base: str) -> DataFrame:
     """Per dataset file: games, corrupt games, corruption rate and plies."""
@@ -321,6 +329,59 @@ def write_balanced_shards(spark: SparkSession, base: str, n: int = SHARDS, dst:
         F.coalesce("total_weight", F.lit(0)).cast("bigint").alias("total_weight"))
 
 
+def balanced_shards_greedy(spark: SparkSession, base: str, n: int = SHARDS) -> DataFrame:
+    """Longest-first greedy sharding: each game to the currently lightest of n shards."""
+    games = _games(spark, base).select("part", "game_id", "PlyCount")
+    order = [F.col("part").asc(), F.col("game_id").asc_nulls_last(), F.col("PlyCount").asc_nulls_last()]
+    return shards.greedy_shards(games, shards.ply_weight(F.col("PlyCount")), n, order).select(
+        "part", "game_id", "weight", "shard")
+
+
+# ----- run log and restarts ---------------------------------------------------------------------
+def run_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per dataset file: runs, attempts, failures, busy time and latest outcome."""
+    return runlog.run_history(read_table(spark, base, "run_log"))
+
+
+def resume_cleaning(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
+    """Files the latest run left unfinished; cleans just those and logs the attempts."""
+    dst = dst or shared_dir(spark, "resume")
+    return clean.resume_cleaning(spark, _games(spark, base), read_table(spark, base, "run_log"), dst)
+
+
+# ----- archives ------------------------------------------------------------------------------------
+def upsert_clean_archive(spark: SparkSession, base: str, archive: str | None = None) -> DataFrame:
+    """Merge the playable games into an archive keyed by game id; return its current rows."""
+    archive = archive or shared_dir(spark, "archive")
+    incremental.upsert_archive(spark, incremental.playable_rows(_games(spark, base)), archive)
+    return incremental.read_archive(spark, archive).select("game_id", "part", "IngestedAt", "PlyCount", "n_versions")
+
+
+def write_pickle_parts(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
+    """Export every dataset file as a zip-compressed pickled pandas frame; one row per file."""
+    dst = dst or shared_dir(spark, "pickles")
+    return pickle_parts.write_pickle_parts(_games(spark, base), dst)
+
+
+# ----- streaming ------------------------------------------------------------------------------------
+def streaming_clean(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
+    """Route game rows to clean and reject sinks as files land; per-file counts of what was routed."""
+    dst = dst or shared_dir(spark, "stream-clean")
+    source = stream_table(spark, base, GAMES)
+    q = streaming.start_streaming_clean(source, f"{dst}/out", f"{dst}/checkpoint", {"availableNow": True})
+    q.awaitTermination()
+    return streaming.routed_counts(spark, f"{dst}/out")
+
+
+def streaming_part_report(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
+    """The per-file corruption report kept current as rows arrive."""
+    dst = dst or shared_dir(spark, "stream-report")
+    source = stream_table(spark, base, GAMES)
+    q = streaming.start_streaming_part_report(source, f"{dst}/report", f"{dst}/checkpoint", {"availableNow": True})
+    q.awaitTermination()
+    return streaming.read_part_report(spark, f"{dst}/report")
+
+
 # ----- keyed sequences -----------------------------------------------------------------------
 def _rules(spark: SparkSession, base: str, name: str) -> DataFrame:
     return sequences.rule_set(read_table(spark, base, "sequence_rules"), name)

@@ -23,9 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plyscrub.functions.notation import TURN_KEYS
 from plyscrub.operators import _board
 from plyscrub.operators.shape import has_ply_count, raw_cells, with_ply_count
 
+_TURN_SET = frozenset(TURN_KEYS)
+
 # Replay stops with reason too_long once this many plies have been applied.
 PLY_LIMIT = 400
 
@@ -200,13 +203,24 @@ def validate_games(wide: DataFrame, ply_limit: int | None = PLY_LIMIT, notation:
         "part", "game_id", "ply_count", *VERDICT_COLUMNS)
 
 
-def canonicalize_moves(wide: DataFrame, ply_limit: int | None = PLY_LIMIT) -> DataFrame:
-    """Each game's playable prefix rewritten as coordinate moves (``e2e4``, castling ``e1g1``)."""
+def with_uci_moves(wide: DataFrame, ply_limit: int | None = PLY_LIMIT, spread_rows: bool = True) -> DataFrame:
+    """Every row of a wide game table plus ``is_valid`` and ``uci_moves``: its playable
+    prefix as coordinate moves (``e2e4``, promotion ``e7e8q``, castling ``e1g1``)."""
     ship_package(wide.sparkSession)
-    df = spread(with_ply_count(wide))
+    df = with_ply_count(wide)
+    if spread_rows:
+        df = spread(df)
     res = _moves_udf(ply_limit, False)(F.col("ply_count"), replay_cells(wide))
-    return df.select("part", "game_id", res.alias("_r")).select(
-        "part", "game_id", F.col("_r.is_valid").alias("is_valid"), F.col("_r.uci_moves").alias("uci_moves"))
+    return df.withColumn("_r", res).select(
+        *[F.col(f"`{c}`") for c in wide.columns], F.col("_r.is_valid").alias("is_valid"),
+        F.col("_r.uci_moves").alias("uci_moves"))
+
+
+def canonicalize_moves(wide: DataFrame, ply_limit: int | None = PLY_LIMIT) -> DataFrame:
+    """Each game's playable prefix rewritten as coordinate moves (``e2e4``, castling ``e1g1``)."""
+    return with_uci_moves(wide.select("part", "game_id", *[c for c in wide.columns if c in _TURN_SET
+                                                           or c == "PlyCount"]), ply_limit) \
+        .select("part", "game_id", "is_valid", "uci_moves")
 
 
 def position_trace(wide: DataFrame, legal_moves: bool = True, ply_limit: int | None = PLY_LIMIT) -> DataFrame:

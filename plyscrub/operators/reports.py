@@ -84,14 +84,57 @@ def ply_count_audit_summary(judged: DataFrame, recorded: Column) -> DataFrame:
         F.count(F.lit(1)).alias("n_games"), F.count_if(F.col("is_valid")).alias("n_valid"))
 
 
+def part_counts() -> list[Column]:
+    """The additive per-file counts behind the report (so batch and streaming share them)."""
+    return [F.count(F.lit(1)).alias("n_games"), F.count_if(corrupt()).alias("n_corrupt"),
+            F.coalesce(F.sum("ply_count"), F.lit(0)).cast("bigint").alias("declared_plies"),
+            F.coalesce(F.sum("plies_applied"), F.lit(0)).cast("bigint").alias("plies_applied")]
+
+
+def part_report_from_counts(counts: DataFrame) -> DataFrame:
+    """The report columns from per-file counts, with the rate to one decimal."""
+    return counts.select("part", "n_games", "n_corrupt",
+                         pct(F.col("n_corrupt"), F.col("n_games"), 1).alias("corrupt_pct"),
+                         "declared_plies", "plies_applied")
+
+
 def part_report(judged: DataFrame) -> DataFrame:
     """Per dataset file: games, corrupt games, rate to one decimal, declared and applied plies."""
-    agg = judged.groupBy("part").agg(
-        F.count(F.lit(1)).alias("n_games"), F.count_if(corrupt()).alias("n_corrupt"),
+    return part_report_from_counts(judged.groupBy("part").agg(*part_counts()))
+
+
+def throughput_metrics(games: DataFrame, judged: DataFrame) -> DataFrame:
+    """Run one replay pass (``judged``, the verdicts of ``games``) and report its speed.
+
+    The counts are gathered by an ``Observation`` while the pass runs (into a
+    no-op sink), so the games are replayed once; the elapsed time is the wall
+    time of that pass on the driver's clock. The number of files comes from the
+    ``part`` column of ``games`` alone, a pruned read without replay. Returns one row.
+    """
+    import time
+
+    from pyspark.sql import Observation
+
+    spark = judged.sparkSession
+    seen = Observation("throughput")
+    observed = judged.observe(
+        seen, F.count(F.lit(1)).alias("n_games"),
         F.coalesce(F.sum("ply_count"), F.lit(0)).cast("bigint").alias("declared_plies"),
-        F.coalesce(F.sum("plies_applied"), F.lit(0)).cast("bigint").alias("plies_applied"))
-    return agg.select("part", "n_games", "n_corrupt", pct(F.col("n_corrupt"), F.col("n_games"), 1).alias("corrupt_pct"),
-                      "declared_plies", "plies_applied")
+        F.coalesce(F.sum("plies_applied"), F.lit(0)).cast("bigint").alias("applied_plies"))
+    t0 = time.perf_counter()
+    observed.write.format("noop").mode("overwrite").save()
+    elapsed = max(time.perf_counter() - t0, 1e-9)
+    got = seen.get
+    n_parts = games.agg(F.count_distinct("part")).first()[0] if got["n_games"] else 0
+    row = spark.createDataFrame(
+        [(int(got["n_games"]), int(got["declared_plies"]), int(got["applied_plies"]), int(n_parts), float(elapsed))],
+        "n_games bigint, declared_plies bigint, applied_plies bigint, n_parts bigint, elapsed_s double")
+    return row.select(
+        "n_games", "declared_plies", "applied_plies", "n_parts", "elapsed_s",
+        (F.col("n_games") / F.col("elapsed_s")).alias("games_per_s"),
+        (F.col("declared_plies") / F.col("elapsed_s")).alias("declared_plies_per_s"),
+        (F.col("applied_plies") / F.col("elapsed_s")).alias("applied_plies_per_s"),
+        F.try_divide(F.col("elapsed_s"), F.col("n_parts")).alias("mean_s_per_part"))
 
 
 def run_summary(judged: DataFrame, start: int | None, end: int | None) -> DataFrame:

@@ -13,12 +13,13 @@ be addressed by key, so it is clean exactly when it is valid itself.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyscrub.operators import replay, reports
+from plyscrub.operators import replay, reports, runlog
 from plyscrub.operators.replay import VERDICT_COLUMNS
 from plyscrub.session import shared_dir
 from plyscrub.sources.tables import check_part_range, select_parts
@@ -57,7 +58,8 @@ def stage(df: DataFrame, path: str, partition_by: str | None = "part") -> DataFr
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Reading with the written schema also works when no row was written.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def clean_dataset(spark: SparkSession, games: DataFrame, dst: str | None = None,
@@ -83,6 +85,38 @@ def clean_dataset(spark: SparkSession, games: DataFrame, dst: str | None = None,
                           "corrupt_pct", "declared_plies", "plies_applied")
 
 
+def resume_cleaning(spark: SparkSession, games: DataFrame, log: DataFrame, dst: str,
+                    ply_limit: int | None = replay.PLY_LIMIT) -> DataFrame:
+    """Continue a stopped run: clean only the files its latest run has not finished.
+
+    The unfinished files (see :func:`plyscrub.operators.runlog.unfinished_parts`)
+    are cleaned exactly as :func:`clean_dataset` would clean them, into ``dst``.
+    Each attempt is logged under the latest run id in ``dst/run_log`` (started,
+    then finished with ``done`` or ``empty``), with the next attempt number for
+    its file. Returns the list of files that were unfinished, with their last status.
+    """
+    todo = stage(runlog.unfinished_parts(log, games), os.path.join(dst, "todo"), None)
+    parts = [r.part for r in todo.collect()]  # one row per dataset file: a short list
+    if not parts:
+        return todo
+    run_id = log.agg(F.max("run_id")).first()[0]
+    latest = log.where(F.col("run_id") == run_id).groupBy("part").agg(F.max("attempt").alias("_last"))
+    attempts = (todo.select("part").join(latest, "part", "left")
+                .select("part", (F.coalesce("_last", F.lit(0)) + 1).alias("attempt")))
+    started = datetime.datetime.now(datetime.timezone.utc)
+    runlog.attempt_entries(run_id, attempts, started, None, "running") \
+        .write.mode("append").parquet(os.path.join(dst, "run_log"))
+    clean_dataset(spark, games.where(F.col("part").isin(parts)), dst, ply_limit=ply_limit)
+    finished = datetime.datetime.now(datetime.timezone.utc)
+    loaded = spark.read.parquet(os.path.join(dst, "verdicts")).select("part").distinct()
+    outcome = attempts.join(loaded.withColumn("_seen", F.lit(True)), "part", "left")
+    for status, rows in (("done", outcome.where(F.col("_seen").isNotNull())),
+                         ("empty", outcome.where(F.col("_seen").isNull()))):
+        runlog.attempt_entries(run_id, rows, started, finished, status) \
+            .write.mode("append").parquet(os.path.join(dst, "run_log"))
+    return todo
+
+
 def part_actions(judged: DataFrame) -> DataFrame:
     """Per part: 'rewritten', 'emptied' or 'unchanged', and how many rows are kept."""
     kept = clean_rows(judged).groupBy("part").agg(F.count(F.lit(1)).alias("n_kept"))
@@ -111,13 +145,25 @@ def rewrite_dirty_parts(spark: SparkSession, dataset: str, ply_limit: int | None
     dirty = actions.where(F.col("action") != "unchanged").select("part")
     kept = drop_corrupted(judged).join(dirty, "part", "left_semi")
     staged = stage(kept, os.path.join(scratch, "kept"))
+    emptied = [r.part for r in actions.where(F.col("action") == "emptied").select("part").collect()]
+    replace_parts(staged, dataset, emptied)
+    return actions
+
+
+def replace_parts(staged: DataFrame, dataset: str, emptied: list[int]) -> None:
+    """Replace the parts present in ``staged`` and clear the ``emptied`` ones.
+
+    A dynamic partition overwrite replaces only the parts that receive rows and
+    leaves every other part's files as they were. A part that keeps no rows
+    receives none, so it is overwritten explicitly with an empty file; otherwise
+    it would keep its old rows. ``staged`` must not be read from ``dataset``
+    itself. ``emptied`` lists part numbers, one per dataset file, so it is small.
+    """
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("part").parquet(dataset))
-    emptied = [r.part for r in actions.where(F.col("action") == "emptied").select("part").collect()]
     schema_only = staged.drop("part").limit(0)
     for part in emptied:
         schema_only.coalesce(1).write.mode("overwrite").parquet(os.path.join(dataset, f"part={part}"))
-    return actions
 
 
 def import_dataset(games: DataFrame, dataset: str) -> None:

@@ -17,15 +17,17 @@ def data_dir():
 def spark():
     from pyspark.sql import SparkSession
 
+    # The shared folder for staged tables and checkpoints; a session built
+    # elsewhere with its own setting keeps it.
+    scratch = tempfile.mkdtemp(prefix="plyscrub-tests-")
     builder = (SparkSession.builder.master("local[*]")
+               .config("spark.checkpoint.dir", scratch)
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="plyscrub-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
