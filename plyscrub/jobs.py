@@ -103,14 +103,14 @@ def game_endings(spark: SparkSession, base: str) -> DataFrame:
 
 def ply_count_audit(spark: SparkSession, base: str) -> DataFrame:
     """Declared length against recorded cells and replayed plies."""
-    games = _games(spark, base)
-    return reports.ply_count_audit(replay.judge_games(games), reports.recorded_cells(games))
+    judged = replay.judge_games(_games(spark, base))
+    return reports.ply_count_audit(judged, reports.recorded_cells(judged))
 
 
 def ply_count_audit_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per file and audit status: rows and valid rows."""
-    games = _games(spark, base)
-    return reports.ply_count_audit_summary(replay.judge_games(games), reports.recorded_cells(games))
+    judged = replay.judge_games(_games(spark, base))
+    return reports.ply_count_audit_summary(judged, reports.recorded_cells(judged))
 
 
 def canonicalize_moves(spark: SparkSession, base: str) -> DataFrame:
@@ -180,7 +180,7 @@ def ingest_lag_report(spark: SparkSession, base: str) -> DataFrame:
 # ----- cleaning ----------------------------------------------------------------------
 def scan_part_range(spark: SparkSession, base: str, start: int | None = 2, end: int | None = 3) -> DataFrame:
     """The rows of dataset files start..end (both None for all)."""
-    return select_parts(_games(spark, base), start, end)
+    return shape.lead_with(select_parts(_games(spark, base), start, end), ["part", "game_id", "PlyCount"])
 
 
 def part_load_status(spark: SparkSession, base: str, start: int = 1, end: int = 12) -> DataFrame:
@@ -198,7 +198,7 @@ def part_load_status(spark: SparkSession, base: str, start: int = 1, end: int =
 def drop_corrupted(spark: SparkSession, base: str) -> DataFrame:
     """The table without its corrupt games (dropped by key), every column unchanged."""
     judged = clean.stage(_judged(spark, base), shared_dir(spark, "verdicts"))
-    return clean.drop_corrupted(judged)
+    return shape.lead_with(clean.drop_corrupted(judged), ["part", "game_id", "PlyCount"])
 
 
 def clean_dataset(spark: SparkSession, base: str, start: int | None = None, end: int | None = None,
@@ -275,14 +275,14 @@ def sample_rejects_per_reason(spark: SparkSession, base: str, k: int = 20, seed:
 
 def stratified_sample_by_part(spark: SparkSession, base: str, k: int = 100, seed: int = 7) -> DataFrame:
     """k random rows from every dataset file."""
-    return sampling.sample_per_group(_games(spark, base), ["part"], k, seed)
+    return shape.lead_with(sampling.sample_per_group(_games(spark, base), ["part"], k, seed), ["part", "game_id", "PlyCount"])
 
 
 def _openings(spark: SparkSession, base: str) -> DataFrame:
     games = _games(spark, base)
     judged = replay.judge_games(games)
     playable = judged.where(F.col("is_valid") & (F.col("plies_applied") >= 4))
-    return playable.select(F.concat_ws(" ", "W1", "B1", "W2", "B2").alias("opening"))
+    return playable.select(F.concat_ws(" ", F.slice(shape.raw_cells(playable), 1, 4)).alias("opening"))
 
 
 def top_openings(spark: SparkSession, base: str) -> DataFrame:

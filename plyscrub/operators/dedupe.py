@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plyscrub.operators.replay import judge_games
-from plyscrub.operators.shape import packed, raw_cells
+from plyscrub.operators.shape import lead_with, pack_turns, packed, raw_cells, unpack_turns
 
 MIN_SHARED_TOKENS = 20
 
@@ -25,8 +25,15 @@ def _cols(df: DataFrame) -> list[Column]:
 
 
 def dedupe_exact_rows(games: DataFrame) -> DataFrame:
-    """One row per distinct row (NULL equal to NULL), with how often it occurred."""
-    return games.groupBy(*_cols(games)).agg(F.count(F.lit(1)).alias("n_copies"))
+    """One row per distinct row (NULL equal to NULL), with how often it occurred.
+
+    The turn columns are grouped as one packed array, so the shuffle carries a
+    narrow row; the original columns are restored afterwards, the identifying
+    ones first.
+    """
+    packed_rows = pack_turns(games)
+    counted = packed_rows.groupBy(*_cols(packed_rows)).agg(F.count(F.lit(1)).alias("n_copies"))
+    return lead_with(unpack_turns(counted), ["part", "game_id", "PlyCount", "n_copies"])
 
 
 def duplicate_game_ids(games: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from plyscrub.functions.notation import TURN_KEYS
 from plyscrub.operators import _board
-from plyscrub.operators.shape import has_ply_count, raw_cells, with_ply_count
+from plyscrub.operators.shape import CELLS, has_ply_count, pack_turns, raw_cells, with_ply_count
 
 _TURN_SET = frozenset(TURN_KEYS)
 
@@ -169,13 +169,15 @@ def spread(df: DataFrame) -> DataFrame:
 
 def judge_games(wide: DataFrame, ply_limit: int | None = PLY_LIMIT, notation: str = "san",
                 spread_rows: bool = True) -> DataFrame:
-    """Every row of a wide game table with ``ply_count`` and the verdict columns added.
+    """Every row of a game table with ``ply_count`` and the verdict columns added.
 
+    The turn columns come back packed into one ``_cells`` array
+    (:func:`plyscrub.operators.shape.pack_turns`); ``unpack_turns`` restores them.
     Repeated rows and repeated ids are judged one by one. A table without a
     ``PlyCount`` column is not replayed: every row gets ``missing_ply_count_column``.
     """
     ship_package(wide.sparkSession)
-    df = with_ply_count(wide)
+    df = pack_turns(with_ply_count(wide))
     if not has_ply_count(wide):
         return df.select(
             "*", F.lit(False).alias("is_valid"), F.lit("missing_ply_count_column").alias("reason"),
@@ -183,7 +185,7 @@ def judge_games(wide: DataFrame, ply_limit: int | None = PLY_LIMIT, notation: st
             F.lit(0).alias("plies_applied"), F.lit(None).cast("string").alias("ending"))
     if spread_rows:
         df = spread(df)
-    v = verdict(F.col("ply_count"), replay_cells(wide), ply_limit, notation)
+    v = verdict(F.col("ply_count"), replay_cells(df), ply_limit, notation)
     return df.withColumn("_verdict", v).select(
         *[F.col(f"`{c}`") for c in df.columns], *[F.col("_verdict." + c).alias(c) for c in VERDICT_COLUMNS])
 
@@ -204,15 +206,15 @@ def validate_games(wide: DataFrame, ply_limit: int | None = PLY_LIMIT, notation:
 
 
 def with_uci_moves(wide: DataFrame, ply_limit: int | None = PLY_LIMIT, spread_rows: bool = True) -> DataFrame:
-    """Every row of a wide game table plus ``is_valid`` and ``uci_moves``: its playable
-    prefix as coordinate moves (``e2e4``, promotion ``e7e8q``, castling ``e1g1``)."""
+    """Rows of a game table (turn columns packed) plus ``is_valid`` and ``uci_moves``: the
+    playable prefix as coordinate moves (``e2e4``, promotion ``e7e8q``, castling ``e1g1``)."""
     ship_package(wide.sparkSession)
-    df = with_ply_count(wide)
+    df = pack_turns(with_ply_count(wide))
     if spread_rows:
         df = spread(df)
-    res = _moves_udf(ply_limit, False)(F.col("ply_count"), replay_cells(wide))
+    res = _moves_udf(ply_limit, False)(F.col("ply_count"), replay_cells(df))
     return df.withColumn("_r", res).select(
-        *[F.col(f"`{c}`") for c in wide.columns], F.col("_r.is_valid").alias("is_valid"),
+        *[F.col(f"`{c}`") for c in df.columns if c != "ply_count"], F.col("_r.is_valid").alias("is_valid"),
         F.col("_r.uci_moves").alias("uci_moves"))
 
 
@@ -226,6 +228,7 @@ def canonicalize_moves(wide: DataFrame, ply_limit: int | None = PLY_LIMIT) -> Da
 def position_trace(wide: DataFrame, legal_moves: bool = True, ply_limit: int | None = PLY_LIMIT) -> DataFrame:
     """One row per applied ply with the board state before the move."""
     ship_package(wide.sparkSession)
-    df = spread(with_ply_count(wide))
-    trace = _trace_udf(ply_limit, legal_moves)(F.col("ply_count"), replay_cells(wide))
+    df = spread(pack_turns(with_ply_count(wide.select(
+        "part", "game_id", *[c for c in wide.columns if c in _TURN_SET or c == "PlyCount"]))))
+    trace = _trace_udf(ply_limit, legal_moves)(F.col("ply_count"), replay_cells(df))
     return df.select("part", "game_id", F.inline(trace))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyscrub.functions.notation import player_handle, turn_key
-from plyscrub.operators.shape import raw_cells
+from plyscrub.operators.shape import raw_cells, unpack_turns
 
 def corrupt() -> Column:
     """True for rows whose verdict has a reason."""
@@ -34,9 +34,9 @@ def reject_log(judged: DataFrame) -> DataFrame:
 def quarantine(judged: DataFrame) -> DataFrame:
     """Corrupt rows with every original column plus reason, fail_ply, fail_turn and fail_token."""
     drop = {"is_valid", "plies_applied", "ending"}
-    return judged.where(corrupt()).select(
+    return unpack_turns(judged.where(corrupt()).select(
         *[F.col(f"`{c}`") for c in judged.columns if c not in drop],
-        turn_key(F.col("fail_ply")).alias("fail_turn"))
+        turn_key(F.col("fail_ply")).alias("fail_turn")))
 
 
 def corrupted_ids(judged: DataFrame) -> DataFrame:

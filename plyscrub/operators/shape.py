@@ -25,10 +25,81 @@ def turn_cells(wide: DataFrame, keys=TURN_KEYS) -> list[Column]:
 
 
 def raw_cells(wide: DataFrame) -> Column:
-    """All turn cells in playing order, exactly as stored ('' and NULL kept)."""
+    """All turn cells in playing order, exactly as stored ('' and NULL kept).
+
+    On a table packed by :func:`pack_turns` this is the packed column itself
+    (trailing NULL slots are cut there, which changes no position).
+    """
+    if CELLS in wide.columns:
+        return F.col(CELLS)
     return F.array(*turn_cells(wide))
 
 
+# The packed turn cells of a wide table. Spark compiles a stage into one Java
+# function only up to ``spark.sql.codegen.maxFields`` (100) columns, so a table
+# with four hundred turn columns runs interpreted and shuffles four hundred
+# fields per row. Jobs that carry whole rows through replay, joins and staging
+# therefore pack the turn columns into this one array right after the scan and
+# unpack them only when writing rows that must keep their original columns. The
+# original column order travels in the column's metadata (kept by Parquet).
+CELLS = "_cells"
+TURN_SET = frozenset(TURN_KEYS)
+_TURN_INDEX = {k: i for i, k in enumerate(TURN_KEYS)}
+
+
+def trim_trailing_nulls(cells: Column) -> Column:
+    """The array without its trailing NULL elements ('' is kept)."""
+    from_end = F.array_position(F.reverse(F.transform(cells, lambda x: x.isNotNull())), True)
+    keep = F.when(from_end == 0, F.lit(0)).otherwise(F.size(cells) - from_end + 1)
+    return F.slice(cells, 1, keep)
+
+
+def pack_turns(wide: DataFrame) -> DataFrame:
+    """The table with its turn columns replaced by one ``_cells`` array in playing order.
+
+    Every other column passes through unchanged; a table that is already packed
+    is returned as it is. :func:`unpack_turns` restores the original columns.
+    """
+    if CELLS in wide.columns:
+        return wide
+    order = list(wide.columns)
+    cells = trim_trailing_nulls(F.array(*turn_cells(wide)))
+    others = [F.col(f"`{c}`") for c in wide.columns if c not in TURN_SET]
+    return wide.select(*others, cells.alias(CELLS, metadata={"columns": order}))
+
+
+def unpack_turns(df: DataFrame) -> DataFrame:
+    """Undo :func:`pack_turns`: the original columns in their original order, then
+    any columns added since. A table that is not packed is returned as it is."""
+    if CELLS not in df.columns:
+        return df
+    order = df.schema[CELLS].metadata.get("columns") or (
+        [c for c in df.columns if c != CELLS] + list(TURN_KEYS))
+    present = set(df.columns)
+    cols = []
+    for c in order:
+        if c in TURN_SET:
+            cols.append(F.try_element_at(F.col(CELLS), F.lit(_TURN_INDEX[c] + 1)).alias(c))
+        elif c in present:
+            cols.append(F.col(f"`{c}`"))
+    done = set(order)
+    rest = [F.col(f"`{c}`") for c in df.columns if c not in done and c != CELLS]
+    return df.select(*cols, *rest)
+
+
+def lead_with(df: DataFrame, first: list[str]) -> DataFrame:
+    """The same rows with the named columns (those present) moved to the front."""
+    lead = [c for c in first if c in df.columns]
+    return df.select(*[F.col(f"`{c}`") for c in lead + [c for c in df.columns if c not in lead]])
+
+
+def packed_columns(df: DataFrame) -> list[str]:
+    """The original column names of a packed (or plain) table, in order."""
+    if CELLS not in df.columns:
+        return list(df.columns)
+    return df.schema[CELLS].metadata.get("columns") or list(df.columns)
+
+
 def packed(cells: Column) -> Column:
     """'' cells become NULL and trailing NULLs are cut; interior NULLs keep their slot."""
     arr = F.transform(cells, lambda x: F.nullif(x, F.lit("")))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from plyscrub.operators import replay, reports, runlog
 from plyscrub.operators.replay import VERDICT_COLUMNS
+from plyscrub.operators.shape import unpack_turns
 from plyscrub.session import shared_dir
 from plyscrub.sources.tables import check_part_range, select_parts
 
@@ -49,7 +50,7 @@ def original_columns(judged: DataFrame) -> list[str]:
 
 def drop_corrupted(judged: DataFrame) -> DataFrame:
     """The input rows that survive cleaning, with every original column unchanged."""
-    return clean_rows(judged).select(*[F.col(f"`{c}`") for c in original_columns(judged)])
+    return unpack_turns(clean_rows(judged).select(*[F.col(f"`{c}`") for c in original_columns(judged)]))
 
 
 def stage(df: DataFrame, path: str, partition_by: str | None = "part") -> DataFrame:
@@ -193,5 +194,5 @@ def null_id_rows(games: DataFrame) -> DataFrame:
 def null_id_quarantine(spark: SparkSession, games: DataFrame, dst: str | None = None) -> DataFrame:
     """Set aside rows without a usable id: write them with all columns and their verdict."""
     dst = dst or shared_dir(spark, "null-ids")
-    judged = stage(replay.judge_games(null_id_rows(games)), dst)
+    judged = stage(unpack_turns(replay.judge_games(null_id_rows(games))), dst)
     return judged.select("part", "PlyCount", "White", "Black", "UTCStart", "is_valid")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plyscrub.operators import replay, reports
+from plyscrub.operators.shape import unpack_turns
 from plyscrub.plans.clean import original_columns
 
 
@@ -49,7 +50,7 @@ def start_streaming_clean(games: DataFrame, dst: str, checkpoint: str, trigger:
         staged = os.path.join(dst, "_staged", f"batch_id={batch_id}")
         batch.write.mode("overwrite").parquet(staged)
         rows = spark.read.schema(batch.schema).parquet(staged)
-        (rows.where(F.col("is_valid")).select(*[F.col(f"`{c}`") for c in keep])
+        (unpack_turns(rows.where(F.col("is_valid")).select(*[F.col(f"`{c}`") for c in keep]))
          .write.mode("overwrite").parquet(os.path.join(dst, "clean", f"batch_id={batch_id}")))
         (reports.quarantine(rows).write.mode("overwrite")
          .parquet(os.path.join(dst, "rejects", f"batch_id={batch_id}")))
