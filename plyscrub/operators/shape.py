@@ -27,8 +27,7 @@ def turn_cells(wide: DataFrame, keys=TURN_KEYS) -> list[Column]:
 def raw_cells(wide: DataFrame) -> Column:
     """All turn cells in playing order, exactly as stored ('' and NULL kept).
 
-    On a table packed by :func:`pack_turns` this is the packed column itself
-    (trailing NULL slots are cut there, which changes no position).
+    On a table packed by :func:`pack_turns` this is the packed column itself.
     """
     if CELLS in wide.columns:
         return F.col(CELLS)
@@ -47,13 +46,6 @@ TURN_SET = frozenset(TURN_KEYS)
 _TURN_INDEX = {k: i for i, k in enumerate(TURN_KEYS)}
 
 
-def trim_trailing_nulls(cells: Column) -> Column:
-    """The array without its trailing NULL elements ('' is kept)."""
-    from_end = F.array_position(F.reverse(F.transform(cells, lambda x: x.isNotNull())), True)
-    keep = F.when(from_end == 0, F.lit(0)).otherwise(F.size(cells) - from_end + 1)
-    return F.slice(cells, 1, keep)
-
-
 def pack_turns(wide: DataFrame) -> DataFrame:
     """The table with its turn columns replaced by one ``_cells`` array in playing order.
 
@@ -63,7 +55,10 @@ def pack_turns(wide: DataFrame) -> DataFrame:
     if CELLS in wide.columns:
         return wide
     order = list(wide.columns)
-    cells = trim_trailing_nulls(F.array(*turn_cells(wide)))
+    # One slot per turn key, so a slot's position is its ply. Trailing NULLs are
+    # kept: cutting them costs a lambda over every slot in the scan stage, more
+    # than the empty slots cost in Parquet or a shuffle.
+    cells = F.array(*turn_cells(wide))
     others = [F.col(f"`{c}`") for c in wide.columns if c not in TURN_SET]
     return wide.select(*others, cells.alias(CELLS, metadata={"columns": order}))
 
