@@ -20,6 +20,22 @@ from plyscrub.sources.tables import check_part_range, read_table, select_parts,
 
 GAMES = "game_moves"
 
+# The rows of files 2..3 (what scan_part_range returns with its default bounds), in
+# SQL (DuckDB) over game_moves.
+SCAN_PART_RANGE_SQL = """
+SELECT part, game_id, PlyCount, * EXCLUDE (part, game_id, PlyCount) FROM game_moves WHERE part BETWEEN 2 AND 3
+"""
+
+# Per requested file 1..12 (what part_load_status returns with its default bounds),
+# in SQL over game_moves.
+PART_LOAD_STATUS_SQL = """
+SELECT CAST(r.part AS INTEGER) AS part,
+       CASE WHEN coalesce(c.n, 0) > 0 THEN 'ok' ELSE 'missing' END AS status,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n_games, CAST(NULL AS VARCHAR) AS error
+FROM range(1, 13) AS r(part)
+LEFT JOIN (SELECT part, count(*) AS n FROM game_moves GROUP BY part) AS c ON c.part = r.part
+"""
+
 
 def _games(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, GAMES)

@@ -15,6 +15,20 @@ from pyspark.sql import functions as F
 from plyscrub.functions.notation import player_handle, turn_key
 from plyscrub.operators.shape import raw_cells, unpack_turns
 
+# The ten busiest normalised handles (what top_players returns), in SQL (DuckDB)
+# over game_moves: trimmed, lower-cased, empty ignored, once per row.
+TOP_PLAYERS_SQL = r"""
+WITH h AS (
+    SELECT nullif(lower(regexp_replace(White, '^\s+|\s+$', '', 'g')), '') AS w,
+           nullif(lower(regexp_replace(Black, '^\s+|\s+$', '', 'g')), '') AS b
+    FROM game_moves),
+p AS (SELECT w AS handle FROM h WHERE w IS NOT NULL
+      UNION ALL SELECT b FROM h WHERE b IS NOT NULL AND b IS DISTINCT FROM w),
+c AS (SELECT handle, count(*) AS n_games FROM p GROUP BY handle)
+SELECT CAST(row_number() OVER (ORDER BY n_games DESC, handle) AS INTEGER) AS rank, handle, n_games
+FROM c ORDER BY n_games DESC, handle LIMIT 10
+"""
+
 def corrupt() -> Column:
     """True for rows whose verdict has a reason."""
     return F.col("reason").isNotNull()

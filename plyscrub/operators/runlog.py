@@ -14,6 +14,30 @@ from pyspark.sql import functions as F
 LOG_COLUMNS = ["entry_id", "run_id", "part", "attempt", "started_at", "finished_at", "status", "error"]
 FINISHED = ("done", "empty")
 
+# What run_history returns, stated in SQL (DuckDB) over the run_log table.
+RUN_HISTORY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_log)
+SELECT part,
+       count(DISTINCT run_id) AS n_runs,
+       count(*) AS n_attempts,
+       count(*) FILTER (WHERE status = 'failed') AS n_failed,
+       (sum(epoch_us(finished_at) - epoch_us(started_at)) FILTER (WHERE finished_at IS NOT NULL)) / 1e6 AS busy_s,
+       arg_max(status, (run_id, attempt, started_at)) AS last_status,
+       count(*) FILTER (WHERE finished_at IS NULL) AS open_attempts
+FROM e GROUP BY part
+"""
+
+# The files a stopped run left unfinished (what resume_cleaning lists), in SQL over
+# run_log and game_moves.
+UNFINISHED_PARTS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_log WHERE run_id = (SELECT max(run_id) FROM run_log)),
+     p AS (SELECT DISTINCT part FROM game_moves)
+SELECT p.part,
+       (SELECT arg_max(status, (attempt, started_at)) FROM e WHERE e.part = p.part) AS last_status
+FROM p
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.part = p.part AND e.status IN ('done', 'empty'))
+"""
+
 
 def distinct_entries(log: DataFrame) -> DataFrame:
     """The log with exact repeated rows counted once."""

@@ -14,6 +14,16 @@ from plyscrub.functions.notation import TURN_KEYS, move_number, ply_count, turn_
 
 PLY_COUNT_COLUMN = "PlyCount"
 
+# What coerce_ply_count returns, stated in SQL (DuckDB) over the game_moves table.
+COERCE_PLY_COUNT_SQL = r"""
+WITH t AS (
+    SELECT part, game_id, PlyCount AS raw,
+           CASE WHEN regexp_full_match(PlyCount, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
+                THEN TRY_CAST(regexp_extract(PlyCount, '^\s*([+-]?[0-9]+)', 1) AS BIGINT) END AS ply_count
+    FROM game_moves)
+SELECT part, game_id, raw, ply_count, CASE WHEN ply_count IS NULL THEN 'bad_ply_count' END AS reason FROM t
+"""
+
 
 def turn_cells(wide: DataFrame, keys=TURN_KEYS) -> list[Column]:
     """The turn columns in playing order; a key the table lacks gives a NULL slot.
