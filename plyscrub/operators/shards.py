@@ -73,6 +73,7 @@ def write_shards(sharded: DataFrame, n: int, dst: str) -> None:
 # row's shard follows from its rank inside its block, computed in parallel.
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+BROADCAST_BLOCKS = 200_000  # most distinct weights whose block table is broadcast
 
 
 def _block_start_totals(weight_counts: list[tuple[int, int]], n: int) -> dict[int, list[int]]:
@@ -162,8 +163,13 @@ def greedy_shards(df: DataFrame, weight: Column, n: int, order: list[Column]) ->
         before += m
     blocks = spark.createDataFrame(
         [(w, heavier[w], starts[w]) for w, _ in counts], "weight bigint, _heavier bigint, _totals array<bigint>")
-    numbered = (ranked.join(F.broadcast(task_offset), "_task")
-                .join(F.broadcast(blocks), "weight")
+    # One row per distinct weight (declared lengths, normally a few hundred):
+    # broadcast while that stays small, else a plain shuffle join.
+    if len(counts) > BROADCAST_BLOCKS:
+        joined = ranked.join(blocks, "weight")
+    else:
+        joined = ranked.join(F.broadcast(blocks), "weight")
+    numbered = (joined.join(F.broadcast(task_offset), "_task")
                 .withColumn("_j", F.col("_off") + F.expr(f"_mid & {(1 << _INDEX_BITS) - 1}") - F.col("_heavier")))
 
     @F.pandas_udf("int")
