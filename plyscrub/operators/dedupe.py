@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plyscrub.operators.replay import judge_games
-from plyscrub.operators.shape import lead_with, pack_turns, packed, raw_cells, unpack_turns
+from plyscrub.operators.replay import judge_games, spread
+from plyscrub.operators.shape import TURN_SET, lead_with, pack_turns, packed, raw_cells, unpack_turns
+from plyscrub.session import materialize
 
 MIN_SHARED_TOKENS = 20
 
@@ -55,9 +56,15 @@ def duplicate_game_ids(games: DataFrame) -> DataFrame:
 
 
 def long_move_lists(games: DataFrame, min_tokens: int = MIN_SHARED_TOKENS) -> DataFrame:
-    """(moves, game_id) for rows whose packed list holds at least ``min_tokens`` tokens."""
-    moves = packed(raw_cells(games))
-    return (games.select("game_id", moves.alias("moves"))
+    """(moves, game_id) for rows whose packed list holds at least ``min_tokens`` tokens.
+
+    The turn columns are gathered into one plain array in the scan stage and the
+    rows spread over all cores before the per-element work ('' to NULL, cutting
+    trailing NULLs, counting tokens) runs.
+    """
+    narrow = spread(pack_turns(games.select("game_id", *[c for c in games.columns if c in TURN_SET])))
+    moves = packed(raw_cells(narrow))
+    return (narrow.select("game_id", moves.alias("moves"))
             .where(F.size(F.filter("moves", lambda x: x.isNotNull())) >= min_tokens))
 
 
@@ -75,7 +82,7 @@ def connected_ids(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     Label propagation: every id starts labelled with itself; each round, a group
     takes the smallest label of its ids and each id the smallest label of its
     groups. Rounds repeat until no label falls, which takes about as many rounds
-    as the widest component is long. Labels are checkpointed each round so the
+    as the widest component is long. Labels are written out each round so the
     plan does not grow. Returns (id, label) where label is the smallest id of the
     component.
     """
@@ -84,7 +91,7 @@ def connected_ids(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
         group_label = edges.join(labels, "id").groupBy("group").agg(F.min("label").alias("label"))
         fresh = edges.join(group_label, "group").groupBy("id").agg(F.min("label").alias("label"))
         if checkpoint:
-            fresh = fresh.checkpoint()
+            fresh = materialize(fresh, "labels")
         changed = (fresh.alias("n").join(labels.alias("o"), "id")
                    .where(F.col("n.label") < F.col("o.label")).limit(1).count())
         labels = fresh
@@ -92,14 +99,28 @@ def connected_ids(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
             return labels
 
 
+def shared_list_edges(games: DataFrame, min_tokens: int = MIN_SHARED_TOKENS) -> DataFrame:
+    """(group, id) edges: one numeric group per distinct long move list held by two or
+    more distinct non-NULL ids, and each of those ids.
+
+    The move lists are compared exactly, once: (list, id) pairs are made distinct
+    with a partial aggregation (so a list repeated by a third of all rows is
+    combined before it moves), lists held by one id are dropped, and each
+    remaining list gets a number. The edges are checkpointed, so the
+    label propagation that follows reads narrow numeric edges instead of
+    re-scanning the games and joining on arrays every round.
+    """
+    pairs = materialize(long_move_lists(games, min_tokens).where(F.col("game_id").isNotNull())
+                        .select("moves", "game_id").distinct(), "list-pairs")
+    shared = (pairs.groupBy("moves").agg(F.count(F.lit(1)).alias("n_ids")).where(F.col("n_ids") >= 2)
+              .select("moves", F.monotonically_increasing_id().alias("group")))
+    shared = materialize(shared, "shared-lists")
+    return materialize(pairs.join(shared, "moves").select("group", F.col("game_id").alias("id")), "edges")
+
+
 def duplicate_clusters(games: DataFrame, min_tokens: int = MIN_SHARED_TOKENS) -> DataFrame:
     """Group ids that share long move lists, transitively; one row per id in a cluster of two or more."""
-    lists = long_move_lists(games, min_tokens).where(F.col("game_id").isNotNull())
-    shared = (lists.groupBy("moves").agg(F.count_distinct("game_id").alias("n_ids"))
-              .where(F.col("n_ids") >= 2).select("moves"))
-    edges = (lists.join(shared, "moves", "left_semi")
-             .select(F.col("moves").alias("group"), F.col("game_id").alias("id")).distinct())
-    labels = connected_ids(edges)
+    labels = connected_ids(shared_list_edges(games, min_tokens))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")).where(F.col("cluster_size") >= 2)
     return labels.join(sizes, "label").select(
         F.col("id").alias("game_id"), F.col("label").alias("cluster"), "cluster_size")

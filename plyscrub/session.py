@@ -38,3 +38,15 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     base = base.rstrip("/")
     name = "-".join(parts + (uuid.uuid4().hex[:12],))
     return os.path.join(base, "plyscrub", name)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the input only once
+    (a reliable checkpoint of an uncached plan computes it twice: once for the
+    action and once more to write it), and any executor can read the result.
+    """
+    path = shared_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
