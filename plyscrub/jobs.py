@@ -15,6 +15,7 @@ from plyscrub.operators import checks, dedupe, feed, replay, reports, runlog, sa
 from plyscrub.plans import clean, incremental
 from plyscrub.sources import pickle_parts
 from plyscrub.streaming import clean as streaming
+from plyscrub.streaming import feed as feed_stream
 from plyscrub.session import shared_dir
 from plyscrub.sources.tables import check_part_range, read_table, select_parts, stream_table
 
@@ -442,9 +443,13 @@ def _games_of_feed(spark: SparkSession, base: str) -> DataFrame:
     return feed.assemble_games(_messages(spark, base).checkpoint())
 
 
-def feed_dedupe_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Each broadcast message once: the earliest received copy."""
-    return _messages(spark, base)
+def feed_dedupe_messages(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
+    """Each broadcast message once, the earliest received copy, kept by a restartable stream."""
+    dst = dst or shared_dir(spark, "feed-dedupe")
+    q = feed_stream.start_feed_dedupe(stream_table(spark, base, "ply_feed"), f"{dst}/out", f"{dst}/checkpoint",
+                                      {"availableNow": True})
+    q.awaitTermination()
+    return feed_stream.read_deduped(spark, f"{dst}/out")
 
 
 def feed_assemble_games(spark: SparkSession, base: str) -> DataFrame:
