@@ -15,17 +15,15 @@ Verdict columns: ``is_valid, reason, fail_ply, fail_token, plies_applied, ending
 from __future__ import annotations
 
 import functools
-import os
-import tempfile
-import zipfile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyscrub.functions.notation import TURN_KEYS
 from plyscrub.operators import _board
 from plyscrub.operators.shape import CELLS, has_ply_count, pack_turns, raw_cells, with_ply_count
+from plyscrub.session import ship_package
 
 _TURN_SET = frozenset(TURN_KEYS)
 
@@ -133,38 +131,13 @@ def replay_cells(wide: DataFrame) -> Column:
     return F.when(n.isNotNull(), F.slice(cells, 1, F.least(F.greatest(n, F.lit(0)), F.size(cells)).cast("int")))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers that do not share the driver's path."""
-    sc = spark.sparkContext
-    if getattr(sc, "_plyscrub_shipped", False):
-        return
-    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    local = sc.master.startswith("local")
-    on_path = root in (os.getcwd(), *os.environ.get("PYTHONPATH", "").split(os.pathsep))
-    if not (local and on_path):
-        pkg = os.path.join(root, "plyscrub")
-        fd, path = tempfile.mkstemp(prefix="plyscrub-", suffix=".zip")
-        with os.fdopen(fd, "wb") as fh, zipfile.ZipFile(fh, "w") as zf:
-            for d, _, files in os.walk(pkg):
-                for f in files:
-                    if f.endswith(".py"):
-                        full = os.path.join(d, f)
-                        zf.write(full, os.path.relpath(full, root))
-        sc.addPyFile(path)
-    sc._plyscrub_shipped = True
-
-
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before the CPU-bound replay when the scan gives too few tasks.
+    """Deal rows evenly over ``spark.sql.shuffle.partitions`` tasks before the CPU-bound replay.
 
-    A large dataset already arrives in many splits and is left alone (no shuffle);
-    a small one read from a single file would otherwise replay in one task.
+    Shuffling a game costs little beside replaying it, and files, row groups and
+    filters leave some tasks with far more games than others.
     """
-    spark = df.sparkSession
-    want = spark.sparkContext.defaultParallelism * 2
-    if df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        return df.repartition(want)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def judge_games(wide: DataFrame, ply_limit: int | None = PLY_LIMIT, notation: str = "san",

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +52,24 @@ def materialize(df, name: str):
     path = shared_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers that do not share the driver's path."""
+    sc = spark.sparkContext
+    if getattr(sc, "_plyscrub_shipped", False):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    local = sc.master.startswith("local")
+    on_path = root in (os.getcwd(), *os.environ.get("PYTHONPATH", "").split(os.pathsep))
+    if not (local and on_path):
+        pkg = os.path.join(root, "plyscrub")
+        fd, path = tempfile.mkstemp(prefix="plyscrub-", suffix=".zip")
+        with os.fdopen(fd, "wb") as fh, zipfile.ZipFile(fh, "w") as zf:
+            for d, _, files in os.walk(pkg):
+                for f in files:
+                    if f.endswith(".py"):
+                        full = os.path.join(d, f)
+                        zf.write(full, os.path.relpath(full, root))
+        sc.addPyFile(path)
+    sc._plyscrub_shipped = True
