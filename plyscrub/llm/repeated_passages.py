@@ -110,6 +110,8 @@ def repeated_starts(texts: DataFrame, length: int, level: int = 0) -> DataFrame:
     """
     lengths = levels(length)[:level + 1]
     found = _runs_of(texts, lengths, length)
+    if level:  # few enough to keep; runs of whole texts cost less to find twice than to store
+        found = materialize(found, "passage-runs")
     shared = (found.groupBy("bucket")
               .agg(F.sum("copies").alias("total"), F.min("content").alias("least"), F.max("content").alias("most"))
               .where("total > 1").select("bucket", (F.col("least") == F.col("most")).alias("settled")))
