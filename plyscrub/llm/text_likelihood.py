@@ -14,7 +14,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -175,7 +175,10 @@ def text_likelihoods(docs: DataFrame, training: DataFrame, model: str) -> DataFr
     counts, log_p = learn(training, pieces, prior)
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     log_floor = np.log10(total[0] + total[1] + 1)
-    top = counts.orderBy(F.desc("c"), "word").limit(FREQUENT).toPandas().sort_values("word")
+    # The count from which on there are at most FREQUENT words, from the number of words of each count.
+    more = F.sum("n").over(Window.orderBy(F.desc("c")))
+    least = counts.groupBy("c").agg(F.count("*").alias("n")).withColumn("more", more).where(F.col("more") <= FREQUENT).agg(F.min("c")).first()[0]
+    top = counts.where(F.col("c") >= F.lit(least)).toPandas().sort_values("word")
     frequent = docs.sparkSession.sparkContext.broadcast((top["word"].to_numpy(), top["c"].to_numpy()))
     ends = counts.where(F.col("word") == END).agg(F.coalesce(F.max("c"), F.lit(0))).first()[0]
     end = float(np.log10((1 - SPELLED) * ends / max(1, total[0]) + SPELLED * np.exp(log_p[-1])))
