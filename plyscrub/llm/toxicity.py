@@ -88,8 +88,11 @@ def train_grader(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> Gr
     different grades to learn from, every text gets severity 0.
     """
     none = Grader(np.zeros(1 << BITS), np.array([30.0]))
-    chosen = (grades.where("grade is not null and doc_id is not null").select("doc_id", "grade")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample))
+    graded = grades.where("grade is not null and doc_id is not null").select("doc_id", "grade", F.xxhash64("doc_id").alias("at"))
+    # Little more than the sample has a hash up to this, so no task has to sort more.
+    share = min(1.0, 1.2 * sample / max(1, graded.count()) + 1e-6)
+    chosen = (graded.where(F.col("at") <= min(int(share * 2**64) - 2**63, 2**63 - 1)).orderBy("at", "doc_id", "grade")
+              .limit(sample).drop("at"))
 
     def scan(batches):
         for batch in batches:
