@@ -53,7 +53,7 @@ def span_hash(sums: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarr
     return mix((sums[stop] - sums[start]) * inverse[start] + (stop - start).astype(U64))
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = 4 << 20):
+def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = 1 << 20):
     """Cut a batch into slices of at most about ``limit`` text bytes (one text at least).
 
     Yields the slice, its text bytes and the n + 1 offsets of its texts. A null

@@ -28,8 +28,8 @@ UNKNOWN = "und"
 @lru_cache(1)
 def _symbols() -> np.ndarray:
     """Symbol of every code point; both cases of a letter have the same."""
-    lower = np.array([ord(c) if len(c := chr(k).lower()) == 1 else k for k in range(0x110000)])
-    return np.where(character_classes() == LETTER, 1 + lower % (SYMBOLS - 1), 0)
+    lower = np.fromiter((ord(c) if len(c := chr(k).lower()) == 1 else k for k in range(0x110000)), np.int32)
+    return np.where(character_classes() == LETTER, 1 + lower % (SYMBOLS - 1), 0).astype(np.int16)
 
 
 @lru_cache(1)

@@ -26,6 +26,8 @@ from .language_id import held_out
 FREQUENT = 100_000
 #: Share of the words that are spelled by pieces instead of written whole.
 SPELLED = 0.1
+#: Text bytes taken at once: the more, the fewer words are spelled twice.
+SLICE = 4 << 20
 #: Stands for the end of a text among the words.
 END = 0
 LOWER = np.arange(256, dtype=np.uint8)
@@ -139,7 +141,7 @@ def learn(training: DataFrame, pieces: list[bytes], prior: np.ndarray) -> tuple[
     def count(batches):
         lattice, uses, texts = Lattice(pieces, prior), np.zeros(len(pieces) + 1), 0
         for batch in batches:
-            for part, data, offsets in text_slices(batch):
+            for part, data, offsets in text_slices(batch, limit=SLICE):
                 found, _, _, times, spelled = distinct_words(data, offsets)
                 uses[:-1] += lattice.expected(*spelled, times)
                 texts += len(part)
@@ -188,7 +190,7 @@ def text_likelihoods(docs: DataFrame, training: DataFrame, model: str) -> DataFr
         lattice = Lattice(pieces, log_p[:-1])
         known, known_c = frequent.value
         for batch in batches:
-            for part, data, offsets in text_slices(batch):
+            for part, data, offsets in text_slices(batch, limit=SLICE):
                 found, back, row, _, spelled = distinct_words(data, offsets)
                 n = len(part)
                 add = lambda values: np.bincount(row, np.where(common, values, 0)[back], n)

@@ -40,7 +40,7 @@ CHUNK = 512
 def character_classes() -> np.ndarray:
     """Class of every code point, before its neighbours are looked at."""
     kinds = {"L": LETTER, "N": NUMBER}
-    table = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], np.uint8)
+    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8)
     spaces = [c for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F]
     table[spaces] = SPACE
     return table
@@ -257,7 +257,7 @@ def with_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     def count(batches):
         counter = _counter(definition.value)
         for batch in batches:
-            for part, data, offsets in text_slices(batch, limit=2 << 20):
+            for part, data, offsets in text_slices(batch):
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(counter.counts(data, offsets))],
                                                  [*names, "n_tokens"])
 
