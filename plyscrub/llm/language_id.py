@@ -58,10 +58,10 @@ def bundle(codes: np.ndarray) -> np.ndarray:
     total = np.zeros(DIMENSIONS)
     grams, times = np.unique(codes, return_counts=True)
     first, second, third = _letter_vectors()
-    for k in range(0, len(grams), 4096):
-        part = grams[k:k + 4096]
+    for k in range(0, len(grams), 1024):
+        part = grams[k:k + 1024]
         bound = first[part // SYMBOLS**2] * second[part // SYMBOLS % SYMBOLS] * third[part % SYMBOLS]
-        total += times[k:k + 4096].astype(np.float32) @ bound.astype(np.float32)
+        total += times[k:k + 1024].astype(np.float32) @ bound.astype(np.float32)
     return total
 
 
