@@ -23,8 +23,11 @@ GRAM = 5
 BITS = 20
 #: Labelled texts the model is fitted on, at most: those with the smallest hash of their id.
 SAMPLE = 20_000
-#: Features with a weight: those most tied to the grade.
+#: Features with a weight, at most: those most tied to the grade.
 FEATURES = 4_096
+#: Standard errors by which the mean grade of texts with a feature has to differ from the mean.
+#: Among a million features, few get as far by chance.
+CERTAIN = 6.0
 _NORMAL = np.arange(256, dtype=np.uint8)
 _NORMAL[list(BREAKS)] = 32
 
@@ -106,12 +109,12 @@ def train_grader(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> Gr
     texts = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
              .select(F.col("grade").cast("int").alias("grade"), F.lower("text").alias("text")))
     seen = materialize(map_batches(texts, scan, "grade int, slots array<int>"), "graded-features")
-    mean, distinct = seen.agg(F.avg("grade"), F.count_distinct("grade")).first()
+    mean, spread, distinct = seen.agg(F.avg("grade"), F.stddev_pop("grade"), F.count_distinct("grade")).first()
     if distinct < 2:
         return none
-    tie = F.abs(F.avg("grade") - mean) * F.sqrt(F.count("*"))
+    tie = F.abs(F.avg("grade") - mean) * F.sqrt(F.count("*")) / spread
     best = [r["slot"] for r in seen.select("grade", F.explode("slots").alias("slot")).groupBy("slot")
-            .agg(tie.alias("tie"), F.count("*").alias("n")).where("n > 2").orderBy(F.desc("tie"), "slot").limit(FEATURES).collect()]
+            .agg(tie.alias("tie")).where(F.col("tie") >= CERTAIN).orderBy(F.desc("tie"), "slot").limit(FEATURES).collect()]
     rows = seen.select("grade", F.array_intersect("slots", F.lit(best).cast("array<int>")).alias("slots")).toPandas()
     column = {slot: k for k, slot in enumerate(best)}
     at = np.repeat(np.arange(len(rows)), rows["slots"].map(len))
