@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from plyscrub.operators import checks, dedupe, feed, replay, reports, runlog, sampling, sequences, shape, shards
 from plyscrub.plans import clean, incremental
-from plyscrub.sources import pickle_parts
 from plyscrub.streaming import clean as streaming
 from plyscrub.streaming import feed as feed_stream
 from plyscrub.session import shared_dir
@@ -54,7 +53,7 @@ def coerce_ply_count(spark: SparkSession, base: str) -> DataFrame:
 
 def pack_moves(spark: SparkSession, base: str) -> DataFrame:
     """Wide turn columns packed into one ordered move list per game."""
-    return shape.pack_moves(_games(spark, base), keep=[])
+    return shape.pack_moves(_games(spark, base))
 
 
 def explode_plies(spark: SparkSession, base: str) -> DataFrame:
@@ -103,9 +102,10 @@ def corrupted_ids(spark: SparkSession, base: str) -> DataFrame:
     return reports.corrupted_ids(_judged(spark, base))
 
 
-def reject_log(spark: SparkSession, base: str) -> DataFrame:
-    """Every corrupt game with where and why it failed."""
-    return reports.reject_log(_judged(spark, base))
+def reject_log(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
+    """Every corrupt game with where and why it failed; all its columns are written to ``dst``."""
+    rejects = clean.stage(reports.quarantine(_judged(spark, base)), dst or shared_dir(spark, "rejects"), None)
+    return rejects.select("part", "game_id", "reason", "fail_ply", "fail_turn", "fail_token")
 
 
 def find_illegal_moves(spark: SparkSession, base: str) -> DataFrame:
@@ -142,8 +142,8 @@ def position_trace(spark: SparkSession, base: str) -> DataFrame:
 
 def throughput_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Games and plies per second of one replay pass over the whole table."""
-    games = _games(spark, base)
-    return reports.throughput_metrics(games, replay.judge_games(games))
+    packed = shape.pack_turns(_games(spark, base))
+    return reports.throughput_metrics(packed, replay.judge_games)
 
 
 # ----- reports ---------------------------------------------------------------------
@@ -194,6 +194,11 @@ def ingest_lag_report(spark: SparkSession, base: str) -> DataFrame:
     return reports.ingest_lag_report(_judged(spark, base))
 
 
+def reject_trend_by_ingest_day(spark: SparkSession, base: str) -> DataFrame:
+    """Corrupt rows per day of ingestion and reason, to spot a bad upstream export as it lands."""
+    return reports.reject_trend(_judged(spark, base))
+
+
 # ----- cleaning ----------------------------------------------------------------------
 def scan_part_range(spark: SparkSession, base: str, start: int | None = 2, end: int | None = 3) -> DataFrame:
     """The rows of dataset files start..end (both None for all)."""
@@ -227,9 +232,10 @@ def clean_dataset(spark: SparkSession, base: str, start: int | None = None, end:
 def verify_clean_output(spark: SparkSession, base: str) -> DataFrame:
     """Clean the whole table, then replay the clean rows again and account for every row."""
     dst = shared_dir(spark, "verify")
-    clean.clean_dataset(spark, _games(spark, base), dst)
+    games = _games(spark, base)
+    clean.clean_dataset(spark, games, dst)
     judged = spark.read.parquet(f"{dst}/verdicts")
-    cleaned = spark.read.parquet(f"{dst}/clean")
+    cleaned = spark.read.schema(games.schema).parquet(f"{dst}/clean")
     return clean.verify_clean_output(judged, cleaned)
 
 
@@ -339,7 +345,7 @@ def write_balanced_shards(spark: SparkSession, base: str, n: int = SHARDS, dst:
     sharded = shards.balanced_shards(kept, shards.ply_weight(F.col("PlyCount")), n)
     staged = clean.stage(sharded, f"{dst}/staged", None)
     shards.write_shards(staged, n, f"{dst}/shards")
-    totals = shards.shard_totals(spark.read.parquet(f"{dst}/shards"))
+    totals = shards.shard_totals(spark.read.schema(sharded.schema).parquet(f"{dst}/shards"))
     every = spark.range(n).select(F.col("id").cast("int").alias("shard"))
     return every.join(totals, "shard", "left").select(
         "shard", F.coalesce("n_games", F.lit(0)).cast("bigint").alias("n_games"),
@@ -374,12 +380,6 @@ def upsert_clean_archive(spark: SparkSession, base: str, archive: str | None = N
     return incremental.read_archive(spark, archive).select("game_id", "part", "IngestedAt", "PlyCount", "n_versions")
 
 
-def write_pickle_parts(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
-    """Export every dataset file as a zip-compressed pickled pandas frame; one row per file."""
-    dst = dst or shared_dir(spark, "pickles")
-    return pickle_parts.write_pickle_parts(_games(spark, base), dst)
-
-
 # ----- streaming ------------------------------------------------------------------------------------
 def streaming_clean(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
     """Route game rows to clean and reject sinks as files land; per-file counts of what was routed."""
@@ -443,6 +443,16 @@ def _games_of_feed(spark: SparkSession, base: str) -> DataFrame:
     return feed.assemble_games(_messages(spark, base).checkpoint())
 
 
+def _games_at_end(spark: SparkSession, base: str) -> DataFrame:
+    """Broadcast games as known when their end message arrived, so a verdict never changes."""
+    return feed.assemble_games(feed.until_end(_messages(spark, base)).checkpoint())
+
+
+def feed_clock_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Broadcast moves after which the mover's clock rose by more than the increment."""
+    return feed.clock_anomalies(_messages(spark, base), read_table(spark, base, "broadcasts"))
+
+
 def feed_dedupe_messages(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
     """Each broadcast message once, the earliest received copy, kept by a restartable stream."""
     dst = dst or shared_dir(spark, "feed-dedupe")
@@ -485,10 +495,10 @@ def feed_invalid_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 def feed_validate_games(spark: SparkSession, base: str) -> DataFrame:
     """Replay verdict of every finished broadcast game."""
-    judged = feed.judge_finished(_games_of_feed(spark, base))
+    judged = feed.judge_finished(_games_at_end(spark, base))
     return judged.select("game_id", *replay.VERDICT_COLUMNS)
 
 
 def feed_archive_append(spark: SparkSession, base: str) -> DataFrame:
     """Finished, playable broadcast games in packed archive form."""
-    return feed.archive_rows(feed.judge_finished(_games_of_feed(spark, base)))
+    return feed.archive_rows(feed.judge_finished(_games_at_end(spark, base)))

@@ -9,6 +9,8 @@ tenth of all games are therefore combined before they are shuffled.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,11 +100,16 @@ def ply_count_audit_summary(judged: DataFrame, recorded: Column) -> DataFrame:
         F.count(F.lit(1)).alias("n_games"), F.count_if(F.col("is_valid")).alias("n_valid"))
 
 
+def total(column: str) -> Column:
+    """Sum of whole numbers, 0 without any; NULL if it exceeds 64 bits, as absurd declared lengths can make it."""
+    return F.coalesce(F.sum(F.col(column).cast("decimal(38,0)")), F.lit(0)).try_cast("bigint")
+
+
 def part_counts() -> list[Column]:
     """The additive per-file counts behind the report (so batch and streaming share them)."""
     return [F.count(F.lit(1)).alias("n_games"), F.count_if(corrupt()).alias("n_corrupt"),
-            F.coalesce(F.sum("ply_count"), F.lit(0)).cast("bigint").alias("declared_plies"),
-            F.coalesce(F.sum("plies_applied"), F.lit(0)).cast("bigint").alias("plies_applied")]
+            total("ply_count").alias("declared_plies"),
+            total("plies_applied").alias("plies_applied")]
 
 
 def part_report_from_counts(counts: DataFrame) -> DataFrame:
@@ -117,35 +124,24 @@ def part_report(judged: DataFrame) -> DataFrame:
     return part_report_from_counts(judged.groupBy("part").agg(*part_counts()))
 
 
-def throughput_metrics(games: DataFrame, judged: DataFrame) -> DataFrame:
-    """Run one replay pass (``judged``, the verdicts of ``games``) and report its speed.
+def throughput_metrics(packed: DataFrame, judge) -> DataFrame:
+    """Time one replay pass (``judge`` applied to ``packed`` games) and report its speed.
 
-    The counts are gathered by an ``Observation`` while the pass runs (into a
-    no-op sink), so the games are replayed once; the elapsed time is the wall
-    time of that pass on the driver's clock. The number of files comes from the
-    ``part`` column of ``games`` alone, a pruned read without replay. Returns one row.
+    The games are read and held by the executors first, so the elapsed time is that of
+    the pass itself. The pass counts as it goes, one row per dataset file.
     """
-    import time
-
-    from pyspark.sql import Observation
-
-    spark = judged.sparkSession
-    seen = Observation("throughput")
-    observed = judged.observe(
-        seen, F.count(F.lit(1)).alias("n_games"),
-        F.coalesce(F.sum("ply_count"), F.lit(0)).cast("bigint").alias("declared_plies"),
-        F.coalesce(F.sum("plies_applied"), F.lit(0)).cast("bigint").alias("applied_plies"))
+    spark = packed.sparkSession
+    held = packed.persist()
+    held.count()
     t0 = time.perf_counter()
-    observed.write.format("noop").mode("overwrite").save()
+    parts = judge(held).groupBy("part").agg(*part_counts()).collect()
     elapsed = max(time.perf_counter() - t0, 1e-9)
-    got = seen.get
-    n_parts = games.agg(F.count_distinct("part")).first()[0] if got["n_games"] else 0
-    row = spark.createDataFrame(
-        [(int(got["n_games"]), int(got["declared_plies"]), int(got["applied_plies"]), int(n_parts), float(elapsed))],
-        "n_games bigint, declared_plies bigint, applied_plies bigint, n_parts bigint, elapsed_s double")
+    held.unpersist()
+    sums = [sum(r[c] or 0 for r in parts) for c in ("n_games", "declared_plies", "plies_applied")]
+    row = spark.createDataFrame([(*sums, len(parts), elapsed)], "n_games bigint, declared_plies bigint, "
+                                "applied_plies bigint, n_parts bigint, elapsed_s double")
     return row.select(
-        "n_games", "declared_plies", "applied_plies", "n_parts", "elapsed_s",
-        (F.col("n_games") / F.col("elapsed_s")).alias("games_per_s"),
+        "*", (F.col("n_games") / F.col("elapsed_s")).alias("games_per_s"),
         (F.col("declared_plies") / F.col("elapsed_s")).alias("declared_plies_per_s"),
         (F.col("applied_plies") / F.col("elapsed_s")).alias("applied_plies_per_s"),
         F.try_divide(F.col("elapsed_s"), F.col("n_parts")).alias("mean_s_per_part"))
@@ -157,8 +153,8 @@ def run_summary(judged: DataFrame, start: int | None, end: int | None) -> DataFr
     agg = judged.agg(
         F.count_distinct("part").alias("parts_loaded"), F.count(F.lit(1)).alias("n_games"),
         F.count_if(corrupt()).alias("n_corrupt"),
-        F.coalesce(F.sum("ply_count"), F.lit(0)).cast("bigint").alias("declared_plies"),
-        F.coalesce(F.sum("plies_applied"), F.lit(0)).cast("bigint").alias("plies_applied"))
+        total("ply_count").alias("declared_plies"),
+        total("plies_applied").alias("plies_applied"))
     return agg.select(
         F.lit(start).cast("int").alias("start_part"), F.lit(end).cast("int").alias("end_part"),
         requested.alias("parts_requested"), "parts_loaded", "n_games", "n_corrupt",
@@ -233,11 +229,24 @@ def ply_length_histogram(judged: DataFrame) -> DataFrame:
 MICROS_PER_DAY = 86_400_000_000
 
 
+def utc_day(column: str) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(column) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def reject_trend(judged: DataFrame) -> DataFrame:
+    """Corrupt rows per UTC day of ingestion and reason, with their share of the day's rows."""
+    counts = judged.groupBy(utc_day("IngestedAt").alias("ingest_day"), "reason").agg(F.count(F.lit(1)).alias("n_corrupt"))
+    day = Window.partitionBy("ingest_day")
+    return (counts.withColumn("n_ingested", F.sum("n_corrupt").over(day)).where(corrupt())
+            .withColumn("corrupt_pct", 100 * F.col("n_corrupt") / F.col("n_ingested")))
+
+
 def ingest_lag_report(judged: DataFrame) -> DataFrame:
     """Per month of play: games, games ingested more than seven days late, largest lag, corrupt games."""
     lag = F.unix_micros("IngestedAt") - F.unix_micros("UTCStart")
     rows = judged.where(F.col("UTCStart").isNotNull() & F.col("IngestedAt").isNotNull())
-    return rows.groupBy(F.date_format("UTCStart", "yyyy-MM").alias("month")).agg(
+    return rows.groupBy(F.date_format(utc_day("UTCStart"), "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("n_games"),
         F.count_if(lag > F.lit(7 * MICROS_PER_DAY)).alias("n_late"),
         F.floor(F.max(lag) / F.lit(MICROS_PER_DAY)).cast("bigint").alias("max_lag_days"),

@@ -1,15 +1,14 @@
 """Samples, sketches and top-k reports.
 
-Random choices use a seeded hash of each row's content rather than
-``rand()``, so a recomputed partition (for example after a lost executor) picks
-the same rows again. Per-group samples are taken in two rounds — first per
+Random choices are seeded, so a recomputed task (for example after a lost
+executor) draws the same numbers for its rows again. Per-group samples are taken in two rounds — first per
 (group, salt) sub-group, then per group over the few survivors — so a group that
 holds a third of the table is never sorted in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyscrub.operators.reports import pct, top_k
@@ -17,15 +16,9 @@ from plyscrub.operators.reports import pct, top_k
 SALTS = 64
 
 
-def row_hash(df: DataFrame, seed: int) -> Column:
-    """A seeded 64-bit hash of the whole row. Exact copies share a hash, which is
-    harmless: the tie is broken arbitrarily between rows that are identical."""
-    return F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns])
-
-
 def sample_per_group(df: DataFrame, group: list[str], k: int, seed: int = 7) -> DataFrame:
-    """Up to k rows per group, chosen uniformly without replacement (repeatable for a seed)."""
-    keyed = df.withColumn("_r", row_hash(df, seed)).withColumn("_salt", F.pmod(F.col("_r"), F.lit(SALTS)))
+    """Up to k rows per group, chosen uniformly without replacement; copies are candidates of their own."""
+    keyed = df.withColumn("_r", F.rand(seed)).withColumn("_salt", F.floor(F.col("_r") * SALTS))
     first = Window.partitionBy(*group, "_salt").orderBy("_r")
     survivors = keyed.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= k)
     second = Window.partitionBy(*group).orderBy("_r")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyscrub.functions.notation import ply_count
+from plyscrub.session import materialize
 
 UNKNOWN_WEIGHT = 65
 SALTS = 64
@@ -39,11 +40,10 @@ def snake_shard(index: Column, n: int) -> Column:
 
 def balanced_shards(df: DataFrame, weight: Column, n: int) -> DataFrame:
     """``df`` plus ``weight`` and ``shard`` (0..n-1), balanced by total weight."""
-    # A content hash orders rows within a bucket and picks the bucket: it is the
-    # same on every read of the input, unlike a position-based id after a shuffle.
-    keyed = (df.withColumn("weight", weight)
-             .withColumn("_id", F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
-             .withColumn("_salt", F.pmod(F.col("_id"), F.lit(SALTS))))
+    # The random numbers are written once: both uses below have to see the same, and
+    # copies of one row are spread over all salts.
+    keyed = materialize(df.withColumn("weight", weight).withColumn("_id", F.rand(7))
+                        .withColumn("_salt", F.floor(F.col("_id") * SALTS)), "weights")
     counts = keyed.groupBy("weight", "_salt").agg(F.count(F.lit(1)).alias("_c"))
     order = Window.orderBy(F.col("weight").desc(), F.col("_salt")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(order), F.lit(0))).drop("_c")
@@ -59,7 +59,7 @@ def shard_totals(sharded: DataFrame) -> DataFrame:
 
 def write_shards(sharded: DataFrame, n: int, dst: str) -> None:
     """Write one file per shard (``shard=<k>/``), each holding that shard's rows."""
-    (sharded.repartition(n, "shard").write.mode("overwrite").partitionBy("shard").parquet(dst))
+    (sharded.repartitionById(n, "shard").write.mode("overwrite").partitionBy("shard").parquet(dst))
 
 
 # ----- longest-first greedy ------------------------------------------------------
@@ -73,7 +73,6 @@ def write_shards(sharded: DataFrame, n: int, dst: str) -> None:
 # row's shard follows from its rank inside its block, computed in parallel.
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
-BROADCAST_BLOCKS = 200_000  # most distinct weights whose block table is broadcast
 
 
 def _block_start_totals(weight_counts: list[tuple[int, int]], n: int) -> dict[int, list[int]]:
@@ -163,13 +162,7 @@ def greedy_shards(df: DataFrame, weight: Column, n: int, order: list[Column]) ->
         before += m
     blocks = spark.createDataFrame(
         [(w, heavier[w], starts[w]) for w, _ in counts], "weight bigint, _heavier bigint, _totals array<bigint>")
-    # One row per distinct weight (declared lengths, normally a few hundred):
-    # broadcast while that stays small, else a plain shuffle join.
-    if len(counts) > BROADCAST_BLOCKS:
-        joined = ranked.join(blocks, "weight")
-    else:
-        joined = ranked.join(F.broadcast(blocks), "weight")
-    numbered = (joined.join(F.broadcast(task_offset), "_task")
+    numbered = (ranked.join(blocks, "weight").join(F.broadcast(task_offset), "_task")
                 .withColumn("_j", F.col("_off") + F.expr(f"_mid & {(1 << _INDEX_BITS) - 1}") - F.col("_heavier")))
 
     @F.pandas_udf("int")

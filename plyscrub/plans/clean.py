@@ -19,10 +19,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plyscrub.functions.notation import trimmed
 from plyscrub.operators import replay, reports, runlog
 from plyscrub.operators.replay import VERDICT_COLUMNS
 from plyscrub.operators.shape import unpack_turns
-from plyscrub.session import shared_dir
+from plyscrub.session import exists, shared_dir
 from plyscrub.sources.tables import check_part_range, select_parts
 
 def corrupt():
@@ -77,10 +78,11 @@ def clean_dataset(spark: SparkSession, games: DataFrame, dst: str | None = None,
     check_part_range(start, end)
     dst = dst or shared_dir(spark, "clean")
     judged = stage(replay.judge_games(select_parts(games, start, end), ply_limit), os.path.join(dst, "verdicts"))
-    drop_corrupted(judged).write.mode("overwrite").partitionBy("part").parquet(os.path.join(dst, "clean"))
-    reports.quarantine(judged).write.mode("overwrite").partitionBy("part").parquet(os.path.join(dst, "rejects"))
+    # Rows of a part come together first, so each part gets few files; large parts are split again.
+    clean = stage(drop_corrupted(judged).hint("rebalance", "part"), os.path.join(dst, "clean"))
+    stage(reports.quarantine(judged).hint("rebalance", "part"), os.path.join(dst, "rejects"))
     reports.part_report(judged).write.mode("overwrite").parquet(os.path.join(dst, "report"))
-    n_clean = spark.read.parquet(os.path.join(dst, "clean")).select(F.count(F.lit(1)).alias("n_clean"))
+    n_clean = clean.agg(F.count(F.lit(1)).alias("n_clean"))
     summary = reports.run_summary(judged, start, end).crossJoin(n_clean)
     return summary.select("start_part", "end_part", "parts_loaded", "n_games", "n_corrupt", "n_clean",
                           "corrupt_pct", "declared_plies", "plies_applied")
@@ -92,10 +94,12 @@ def resume_cleaning(spark: SparkSession, games: DataFrame, log: DataFrame, dst:
 
     The unfinished files (see :func:`plyscrub.operators.runlog.unfinished_parts`)
     are cleaned exactly as :func:`clean_dataset` would clean them, into ``dst``.
-    Each attempt is logged under the latest run id in ``dst/run_log`` (started,
-    then finished with ``done`` or ``empty``), with the next attempt number for
-    its file. Returns the list of files that were unfinished, with their last status.
+    Each attempt is logged under the latest run id in ``dst/run_log`` with the next
+    attempt number for its file: as ``running`` at first, which its outcome (``done`` or
+    ``empty``) replaces. A later call with the same ``dst`` reads that log too. Returns the list of files that were unfinished, with their last status.
     """
+    if exists(spark, os.path.join(dst, "run_log")):
+        log = log.unionByName(spark.read.schema(log.schema).parquet(os.path.join(dst, "run_log", "*")))
     todo = stage(runlog.unfinished_parts(log, games), os.path.join(dst, "todo"), None)
     parts = [r.part for r in todo.collect()]  # one row per dataset file: a short list
     if not parts:
@@ -105,16 +109,16 @@ def resume_cleaning(spark: SparkSession, games: DataFrame, log: DataFrame, dst:
     attempts = (todo.select("part").join(latest, "part", "left")
                 .select("part", (F.coalesce("_last", F.lit(0)) + 1).alias("attempt")))
     started = datetime.datetime.now(datetime.timezone.utc)
+    own = os.path.join(dst, "run_log", started.strftime("%Y%m%dT%H%M%S%f"))
+    attempts = stage(attempts, os.path.join(dst, "attempts"), None)
     runlog.attempt_entries(run_id, attempts, started, None, "running") \
-        .write.mode("append").parquet(os.path.join(dst, "run_log"))
+        .write.mode("overwrite").parquet(own)
     clean_dataset(spark, games.where(F.col("part").isin(parts)), dst, ply_limit=ply_limit)
     finished = datetime.datetime.now(datetime.timezone.utc)
-    loaded = spark.read.parquet(os.path.join(dst, "verdicts")).select("part").distinct()
-    outcome = attempts.join(loaded.withColumn("_seen", F.lit(True)), "part", "left")
-    for status, rows in (("done", outcome.where(F.col("_seen").isNotNull())),
-                         ("empty", outcome.where(F.col("_seen").isNull()))):
-        runlog.attempt_entries(run_id, rows, started, finished, status) \
-            .write.mode("append").parquet(os.path.join(dst, "run_log"))
+    loaded = spark.read.parquet(os.path.join(dst, "report")).select("part")
+    done = runlog.attempt_entries(run_id, attempts.join(loaded, "part", "left_semi"), started, finished, "done")
+    empty = runlog.attempt_entries(run_id, attempts.join(loaded, "part", "left_anti"), started, finished, "empty")
+    done.unionByName(empty).write.mode("overwrite").parquet(own)
     return todo
 
 
@@ -188,7 +192,7 @@ def verify_clean_output(judged_input: DataFrame, clean: DataFrame,
 def null_id_rows(games: DataFrame) -> DataFrame:
     """Rows whose game_id is NULL or blank: they can be neither dropped nor updated by key."""
     gid = F.col("game_id")
-    return games.where(gid.isNull() | (F.trim(gid) == ""))
+    return games.where(gid.isNull() | (trimmed(gid) == ""))
 
 
 def null_id_quarantine(spark: SparkSession, games: DataFrame, dst: str | None = None) -> DataFrame:

@@ -73,3 +73,10 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, root))
         sc.addPyFile(path)
     sc._plyscrub_shipped = True
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system. Errors of the storage itself are raised."""
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

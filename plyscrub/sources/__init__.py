@@ -1 +1 @@
-"""Readers and writers: Parquet tables, part ranges and the pickle bridge."""
+"""Readers and writers: Parquet tables and part ranges."""

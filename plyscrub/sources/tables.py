@@ -23,17 +23,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table of a dataset folder as a stream of arriving files.
+    """Read one table of a dataset folder as a stream: the same files as :func:`read_table`.
 
-    New files named like the table (``<table>.parquet`` or ``<table>*.parquet``)
-    that land in the folder are picked up by later micro-batches. The schema is
-    taken from the files already present, as a file stream needs one up front.
+    A table stored as a folder is followed as files arrive in it. The schema is taken
+    from the files already present, as a file stream needs one up front.
     """
-    schema = spark.read.parquet(table_path(base, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(base, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    # As a pattern, the path may be a folder or a single file; otherwise only folders are followed.
+    return reader.parquet(os.path.join(base, f"[{name[0]}]{name[1:]}.parquet"))
 
 
 def check_part_range(start: int | None, end: int | None) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plyscrub.operators import replay, reports, runlog, shards
 from plyscrub.operators.shape import CELLS
+from plyscrub.operators.shape import pack_turns
 from plyscrub.plans import clean, incremental
 from plyscrub.sources.tables import read_table, stream_table
 from plyscrub.streaming import clean as streaming
@@ -107,9 +108,9 @@ def test_incremental_clean_equals_a_full_run(spark, base):
     late = games.where(F.col("IngestedAt") >= F.lit(CUTOFF)).groupBy("part").count().collect()
     assert {r.part: r["count"] for r in late} == {p: r.n_new for p, r in report.items() if r.n_new}
     assert sum(r.n_games for r in report.values()) == games.count()
-    # Nothing new: a rerun changes nothing.
+    # Nothing new: a rerun changes nothing and reports no new rows.
     again = {r.part: tuple(r) for r in incremental.clean_increment(spark, games, state).collect()}
-    assert again == {p: tuple(r) for p, r in report.items()}
+    assert again == {p: (r.part, r.n_games, 0, r.n_corrupt, r.n_clean) for p, r in report.items()}
 
 
 def test_upsert_keeps_the_newest_version(spark, base):
@@ -173,7 +174,7 @@ def test_coordinate_replay_agrees_with_san(spark, base):
 
 def test_throughput_counts(spark, base):
     games = read_table(spark, base, "game_moves")
-    row = reports.throughput_metrics(games, replay.judge_games(games)).first()
+    row = reports.throughput_metrics(pack_turns(games), replay.judge_games).first()
     assert row.n_games == games.count()
     assert row.n_parts == games.select("part").distinct().count()
     assert row.elapsed_s > 0 and row.games_per_s > 0
