@@ -115,6 +115,8 @@ def repeated_starts(texts: DataFrame, length: int, level: int = 0) -> DataFrame:
     shared = (found.groupBy("bucket")
               .agg(F.sum("copies").alias("total"), F.min("content").alias("least"), F.max("content").alias("most"))
               .where("total > 1").select("bucket", (F.col("least") == F.col("most")).alias("settled")))
+    # Read from a table, this side is dealt anew for the join, which lets Spark split a common bucket.
+    shared = materialize(shared, "shared-buckets")
     live = found.join(shared, "bucket")
     one = F.array(F.struct("start", "n")).alias("starts")
     if lengths[-1] == length:
