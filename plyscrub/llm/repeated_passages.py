@@ -115,7 +115,8 @@ def repeated_starts(texts: DataFrame, length: int, level: int = 0) -> DataFrame:
     shared = (found.groupBy("bucket")
               .agg(F.sum("copies").alias("total"), F.min("content").alias("least"), F.max("content").alias("most"))
               .where("total > 1").select("bucket", (F.col("least") == F.col("most")).alias("settled")))
-    # Read from a table, this side is dealt anew for the join, which lets Spark split a common bucket.
+    # Read from a table, this side is dealt anew for the join, which lets Spark split a common bucket;
+    # so is the one that common contents are joined with below.
     shared = materialize(shared, "shared-buckets")
     live = found.join(shared, "bucket")
     one = F.array(F.struct("start", "n")).alias("starts")
@@ -131,8 +132,8 @@ def repeated_starts(texts: DataFrame, length: int, level: int = 0) -> DataFrame:
         p["content"].alias("owner"), p["copies"].alias("copies"),
         F.substring("data", p["start"] + 1, p["n"] + (length - 1)).alias("data")))
     inner = materialize(texts.select("owner", "data").join(parts, "owner").select(F.inline(cut)), "passage-parts")
-    deeper = (repeated_starts(inner, length, level + 1)
-              .groupBy(F.col("owner").alias("content")).agg(F.flatten(F.collect_set("starts")).alias("inner")))
+    deeper = materialize(repeated_starts(inner, length, level + 1).groupBy(F.col("owner").alias("content"))
+                         .agg(F.flatten(F.collect_set("starts")).alias("inner")), "repeated-parts")
     shifted = F.transform("inner", lambda s: F.struct((s["start"] + F.col("start")).alias("start"), s["n"].alias("n")))
     return (live.where("settled").select("owner", one)
             .unionByName(unsettled.join(deeper, "content").select("owner", shifted.alias("starts"))))
