@@ -432,7 +432,7 @@ def sequence_rule_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return sequences.sequence_rule_conflicts(read_table(spark, base, "sequence_rules"))
 
 
-# ----- broadcast feed (batch form) -----------------------------------------------------------
+# ----- broadcast feed ------------------------------------------------------------------------
 def _messages(spark: SparkSession, base: str) -> DataFrame:
     return feed.dedupe_messages(read_table(spark, base, "ply_feed"))
 
@@ -443,9 +443,13 @@ def _games_of_feed(spark: SparkSession, base: str) -> DataFrame:
     return feed.assemble_games(_messages(spark, base).checkpoint())
 
 
-def _games_at_end(spark: SparkSession, base: str) -> DataFrame:
-    """Broadcast games as known when their end message arrived, so a verdict never changes."""
-    return feed.assemble_games(feed.until_end(_messages(spark, base)).checkpoint())
+def _judge_feed(spark: SparkSession, base: str, dst: str | None) -> str:
+    """Judge the games that ended since the last call with the same ``dst``; returns ``dst``."""
+    dst = dst or shared_dir(spark, "feed-games")
+    feed_dedupe_messages(spark, base, f"{dst}/messages")
+    feed_stream.start_judging_games(feed_stream.follow_deduped(spark, f"{dst}/messages/out"), dst, f"{dst}/checkpoint",
+                                    {"availableNow": True}).awaitTermination()
+    return dst
 
 
 def feed_clock_anomalies(spark: SparkSession, base: str) -> DataFrame:
@@ -462,9 +466,9 @@ def feed_dedupe_messages(spark: SparkSession, base: str, dst: str | None = None)
     return feed_stream.read_deduped(spark, f"{dst}/out")
 
 
-def feed_assemble_games(spark: SparkSession, base: str) -> DataFrame:
-    """One ordered move list per broadcast game."""
-    return feed.assembled_view(_games_of_feed(spark, base))
+def feed_assemble_games(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
+    """One ordered move list per broadcast game, from the messages that the stream has kept so far."""
+    return feed.assembled_view(feed.assemble_games(feed_dedupe_messages(spark, base, dst).checkpoint()))
 
 
 def feed_gap_report(spark: SparkSession, base: str) -> DataFrame:
@@ -477,9 +481,9 @@ def feed_late_messages(spark: SparkSession, base: str) -> DataFrame:
     return feed.late_messages(_messages(spark, base))
 
 
-def feed_hourly_move_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Moves per hour of play, late messages left out."""
-    messages = clean.stage(_messages(spark, base), shared_dir(spark, "feed"), None)
+def feed_hourly_move_counts(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
+    """Moves per hour of play, late messages left out, from the messages that the stream has kept so far."""
+    messages = clean.stage(feed_dedupe_messages(spark, base, dst), shared_dir(spark, "feed"), None)
     return feed.hourly_move_counts(messages, feed.late_messages(messages))
 
 
@@ -493,12 +497,13 @@ def feed_invalid_tokens(spark: SparkSession, base: str) -> DataFrame:
     return feed.invalid_tokens(_messages(spark, base))
 
 
-def feed_validate_games(spark: SparkSession, base: str) -> DataFrame:
-    """Replay verdict of every finished broadcast game."""
-    judged = feed.judge_finished(_games_at_end(spark, base))
-    return judged.select("game_id", *replay.VERDICT_COLUMNS)
+def feed_validate_games(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
+    """Replay verdict of every finished broadcast game, given once, when its end message arrives."""
+    dst = _judge_feed(spark, base, dst)
+    return spark.read.parquet(f"{dst}/judged").select("game_id", *replay.VERDICT_COLUMNS)
 
 
-def feed_archive_append(spark: SparkSession, base: str) -> DataFrame:
-    """Finished, playable broadcast games in packed archive form."""
-    return feed.archive_rows(feed.judge_finished(_games_at_end(spark, base)))
+def feed_archive_append(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
+    """Finished, playable broadcast games in packed archive form, each appended once."""
+    dst = _judge_feed(spark, base, dst)
+    return spark.read.parquet(f"{dst}/archive").drop("batch_id")

@@ -1,4 +1,4 @@
-"""De-duplicating the live broadcast feed as a stream.
+"""The live broadcast feed as streams: messages kept once, and games judged as they end.
 
 Delivery is at least once, so one message can arrive several times with a later
 ``received_at``. The stream keeps, per ``msg_id``, the copy received first: a
@@ -8,17 +8,27 @@ micro-batch emits only the messages whose first copy is new or earlier than
 before; they are written to their own ``batch_id=<n>`` folder in overwrite mode
 (a replayed batch replaces its own output). Reading takes, per message, the row
 of the latest batch that touched it, which is the earliest copy received.
+
+Games are judged by a second stream, which follows the output of the first. Its state holds the plies of every open game; the
+end message releases the game once, and what arrives for it later is ignored.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plyscrub.operators.feed import FEED_COLUMNS
+from plyscrub.operators.feed import FEED_COLUMNS, archive_rows, is_end, is_move, judge_finished
+from plyscrub.session import ship_package
+
+#: An open game: per ply its token, arrival and message. ``ended`` marks a game already released.
+OPEN_GAME = "ended boolean, plies array<int>, sans array<string>, arrivals array<bigint>, msg_ids array<bigint>"
+FINISHED_GAME = "game_id string, max_ply int, moves array<string>, result string, finished_us bigint"
 
 
 def start_feed_dedupe(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -45,3 +55,70 @@ def read_deduped(spark: SparkSession, out: str) -> DataFrame:
     rows = spark.read.parquet(out)
     latest = F.max_by(F.struct(*[F.col(c) for c in FEED_COLUMNS]), F.col("batch_id"))
     return rows.groupBy("msg_id").agg(latest.alias("m")).select("m.*")
+
+
+def follow_deduped(spark: SparkSession, out: str) -> DataFrame:
+    """The messages that :func:`start_feed_dedupe` writes to ``out``, as a stream."""
+    schema = spark.read.parquet(out).select(FEED_COLUMNS).schema
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(out)
+
+
+def release_finished(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Add a game's new messages to its state; return the game when its first end message arrives.
+
+    Of several messages for one ply the one received first counts, then the smaller
+    ``msg_id``. Plies received later than the end message are left out.
+    """
+    ended, *columns = state.get if state.exists else (False, [], [], [], [])
+    if ended:
+        return
+    first = {ply: (arrival, msg_id, san) for ply, san, arrival, msg_id in zip(*columns)}
+    end = None
+    for rows in batches:
+        for kind, ply, san, result, sent, arrival, msg_id in zip(*(rows[c] for c in (
+                "kind", "ply", "san", "result", "sent_us", "received_us", "msg_id"))):
+            if kind == "end":
+                end = min(end or (arrival, msg_id, result, sent), (arrival, msg_id, result, sent), key=lambda m: m[:2])
+            else:
+                first[ply] = min(first.get(ply, (arrival, msg_id, san)), (arrival, msg_id, san), key=lambda m: m[:2])
+    if end is None:
+        plies = [int(p) for p in first]
+        arrivals, msg_ids, sans = (list(c) for c in zip(*first.values())) if first else ([], [], [])
+        state.update((False, plies, sans, [int(a) for a in arrivals], [int(m) for m in msg_ids]))
+        return
+    state.update((True, [], [], [], []))
+    in_time = {ply: san for ply, (arrival, _, san) in first.items() if arrival <= end[0]}
+    last = int(max(in_time, default=0))
+    yield pd.DataFrame({"game_id": [key[0]], "max_ply": [last], "moves": [[in_time.get(p) for p in range(1, last + 1)]],
+                        "result": [end[2]], "finished_us": [end[3]]})
+
+
+def start_judging_games(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start judging every broadcast game once, when its end message arrives.
+
+    ``feed`` should hold each message once (:func:`follow_deduped`).
+    ``out/judged`` receives all finished games with their verdict, ``out/archive`` the
+    playable ones in archive form and ``out/quarantine`` the others. A micro-batch that
+    is repeated after a stop replaces its own output, so no game is written twice.
+    """
+    ship_package(feed.sparkSession)
+    useful = feed.where(is_end() | (is_move() & (F.col("ply") >= 1))).select(
+        "game_id", "kind", F.coalesce("ply", F.lit(0)).alias("ply"), "san", "result",
+        F.unix_micros("sent_at").alias("sent_us"), F.unix_micros("received_at").alias("received_us"), "msg_id")
+    games = useful.groupBy("game_id").applyInPandasWithState(
+        release_finished, FINISHED_GAME, OPEN_GAME, "append", "NoTimeout")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        finished = batch.select("game_id", "max_ply", "moves", "result", F.lit(True).alias("finished"),
+                                F.timestamp_micros("finished_us").alias("finished_at"))
+        judged = judge_finished(finished)
+        path = lambda name: os.path.join(out, name, f"batch_id={batch_id}")
+        judged.write.mode("overwrite").parquet(path("judged"))
+        judged = batch.sparkSession.read.schema(judged.schema).parquet(path("judged"))
+        archive_rows(judged).write.mode("overwrite").parquet(path("archive"))
+        judged.where(~F.col("is_valid")).write.mode("overwrite").parquet(path("quarantine"))
+
+    writer = games.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
