@@ -199,6 +199,11 @@ def reject_trend_by_ingest_day(spark: SparkSession, base: str) -> DataFrame:
     return reports.reject_trend(_judged(spark, base))
 
 
+def find_result_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Playable games whose recorded result contradicts the final position."""
+    return reports.result_conflicts(_judged(spark, base))
+
+
 # ----- cleaning ----------------------------------------------------------------------
 def scan_part_range(spark: SparkSession, base: str, start: int | None = 2, end: int | None = 3) -> DataFrame:
     """The rows of dataset files start..end (both None for all)."""
@@ -229,6 +234,13 @@ def clean_dataset(spark: SparkSession, base: str, start: int | None = None, end:
     return clean.clean_dataset(spark, _games(spark, base), dst, start, end)
 
 
+def clean_idempotence_check(spark: SparkSession, base: str) -> DataFrame:
+    """Files of the stored clean output (``clean_games``) that today's rules would change."""
+    stored = replay.spread(read_table(spark, base, "clean_games"))
+    judged = clean.stage(replay.judge_packed(stored).drop("moves"), shared_dir(spark, "clean-again"), None)
+    return clean.rows_lost_again(judged)
+
+
 def verify_clean_output(spark: SparkSession, base: str) -> DataFrame:
     """Clean the whole table, then replay the clean rows again and account for every row."""
     dst = shared_dir(spark, "verify")

@@ -124,6 +124,15 @@ def part_report(judged: DataFrame) -> DataFrame:
     return part_report_from_counts(judged.groupBy("part").agg(*part_counts()))
 
 
+def result_conflicts(judged: DataFrame) -> DataFrame:
+    """Valid games that end on the board with a recorded result other than the one on the board."""
+    winner = F.when(F.col("plies_applied") % 2 == 1, "1-0").otherwise("0-1")
+    expected = F.when(F.col("ending") == "checkmate", winner).otherwise("1/2-1/2")
+    return (judged.where(F.col("is_valid") & F.col("ending").isNotNull()).withColumn("expected", expected)
+            .where(~F.col("Result").eqNullSafe(F.col("expected")))
+            .select("part", "game_id", "ending", "Result", "expected"))
+
+
 def throughput_metrics(packed: DataFrame, judge) -> DataFrame:
     """Time one replay pass (``judge`` applied to ``packed`` games) and report its speed.
 

@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plyscrub.functions.notation import trimmed
 from plyscrub.operators import replay, reports, runlog
@@ -88,6 +89,63 @@ def clean_dataset(spark: SparkSession, games: DataFrame, dst: str | None = None,
                           "corrupt_pct", "declared_plies", "plies_applied")
 
 
+def clean_readable_files(spark: SparkSession, dataset: str, schema: StructType, parts: DataFrame,
+                         dst: str | None = None, ply_limit: int | None = replay.PLY_LIMIT) -> DataFrame:
+    """Clean the files of a part-partitioned dataset that load, and report on all of ``parts``.
+
+    A missing, empty or damaged file changes nothing for the others. One row per part:
+    ``status`` (ok, missing, empty or unreadable), ``n_games``, ``n_corrupt``, ``n_clean``
+    and the ``error`` of an unreadable file, also written to ``dst/outcomes``. The other
+    outputs are those of :func:`clean_dataset`. A file damaged in part counts as
+    unreadable as a whole.
+    """
+    dst = dst or shared_dir(spark, "clean-files")
+    games = spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(dataset)
+    wanted = parts.select("part").distinct()
+    present = spark.read.format("binaryFile").load(dataset).select(F.col("part").cast("int").alias("part")).distinct()
+    # Without columns to read, a count comes from the file footers alone.
+    footers = games.groupBy("part").agg(F.count(F.lit(1)).alias("n_stored"))
+    files = stage(wanted.join(present.withColumn("present", F.lit(True)), "part", "left").join(footers, "part", "left"),
+                  os.path.join(dst, "files"), None)
+    errors = {r.part: read_error(spark, dataset, schema, r.part)
+              for r in files.where("present and n_stored is null").select("part").collect()}
+    while True:
+        broken = [p for p, error in errors.items() if error]
+        clean_dataset(spark, games.join(wanted, "part", "left_semi").where(~F.col("part").isin(broken)), dst, ply_limit=ply_limit)
+        report = spark.read.parquet(os.path.join(dst, "report")).select("part", "n_games", "n_corrupt")
+        short = (files.where("n_stored > 0").where(~F.col("part").isin(broken)).join(report, "part", "left")
+                 .where("n_games is null or n_games < n_stored").select("part").collect())
+        if not short:
+            break
+        # Rows behind a damaged place were skipped: clean again without these files.
+        errors |= {r.part: read_error(spark, dataset, schema, r.part) or "rows are missing" for r in short}
+    kept = (spark.read.schema("part int").parquet(os.path.join(dst, "clean"))
+            .groupBy("part").agg(F.count(F.lit(1)).alias("n_clean")))
+    causes = spark.createDataFrame([(p, e) for p, e in errors.items() if e], "part int, error string")
+    status = (F.when(F.col("error").isNotNull(), "unreadable").when(F.col("present").isNull(), "missing")
+              .when(F.col("n_games") > 0, "ok").otherwise("empty"))
+    number = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    outcomes = (files.join(report, "part", "left").join(kept, "part", "left").join(causes, "part", "left")
+                .select("part", status.alias("status"), number("n_games"), number("n_corrupt"), number("n_clean"), "error"))
+    return stage(outcomes, os.path.join(dst, "outcomes"), None)
+
+
+def read_error(spark: SparkSession, dataset: str, schema: StructType, part: int) -> str | None:
+    """Why the files of one part cannot be read, or None if they can."""
+    try:
+        (spark.read.schema(schema).option("ignoreCorruptFiles", "false").parquet(dataset)
+         .where(F.col("part") == part).write.format("noop").mode("overwrite").save())
+    except Exception as error:  # whatever the reader raises is the answer
+        return str(error)
+    return None
+
+
+def rows_lost_again(judged: DataFrame) -> DataFrame:
+    """Files of a stored clean output that would lose rows if it were cleaned again."""
+    return (part_actions(judged).where(F.col("n_bad") > 0)
+            .select("part", "n_rows", F.col("n_bad").alias("n_corrupt"), "n_kept"))
+
+
 def resume_cleaning(spark: SparkSession, games: DataFrame, log: DataFrame, dst: str,
                     ply_limit: int | None = replay.PLY_LIMIT) -> DataFrame:
     """Continue a stopped run: clean only the files its latest run has not finished.
@@ -130,7 +188,7 @@ def part_actions(judged: DataFrame) -> DataFrame:
     n_kept = F.coalesce(F.col("n_kept"), F.lit(0)).cast("bigint")
     action = (F.when(F.col("n_bad") == 0, F.lit("unchanged"))
               .when(n_kept > 0, F.lit("rewritten")).otherwise(F.lit("emptied")))
-    return j.select("part", action.alias("action"), F.when(F.col("n_bad") == 0, F.col("n_rows"))
+    return j.select("part", "n_rows", "n_bad", action.alias("action"), F.when(F.col("n_bad") == 0, F.col("n_rows"))
                     .otherwise(n_kept).alias("n_kept"))
 
 
@@ -146,7 +204,7 @@ def rewrite_dirty_parts(spark: SparkSession, dataset: str, ply_limit: int | None
     """
     scratch = shared_dir(spark, "rewrite")
     judged = stage(replay.judge_games(spark.read.parquet(dataset), ply_limit), os.path.join(scratch, "verdicts"))
-    actions = stage(part_actions(judged), os.path.join(scratch, "actions"), None)
+    actions = stage(part_actions(judged).select("part", "action", "n_kept"), os.path.join(scratch, "actions"), None)
     dirty = actions.where(F.col("action") != "unchanged").select("part")
     kept = drop_corrupted(judged).join(dirty, "part", "left_semi")
     staged = stage(kept, os.path.join(scratch, "kept"))
