@@ -204,6 +204,12 @@ def find_result_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return reports.result_conflicts(_judged(spark, base))
 
 
+def opening_book(spark: SparkSession, base: str) -> DataFrame:
+    """Which moves were played in each position, how often and with what results."""
+    games = _games(spark, base)
+    return replay.opening_book(games.select("Result", *[c for c in games.columns if c == "PlyCount" or c in shape.TURN_KEYS]))
+
+
 # ----- cleaning ----------------------------------------------------------------------
 def scan_part_range(spark: SparkSession, base: str, start: int | None = 2, end: int | None = 3) -> DataFrame:
     """The rows of dataset files start..end (both None for all)."""

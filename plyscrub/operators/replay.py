@@ -109,6 +109,21 @@ def _trace_udf(ply_limit, want_legal):
     return F.arrow_udf(trace_batch, TRACE_TYPE).asNondeterministic()
 
 
+@functools.lru_cache(maxsize=None)
+def _positions_udf():
+    def position_batch(games: pa.Array) -> pa.Array:
+        out = []
+        for moves in games.to_pylist():
+            board, steps = _board.Position(), set()
+            for uci in moves or ():
+                steps.add((board.key(), uci))
+                board.play(board.resolve_uci(_board.parse_uci(uci)))
+            out.append([{"position": position, "uci": uci} for position, uci in steps])
+        return pa.array(out, pa.list_(pa.struct([("position", pa.string()), ("uci", pa.string())])))
+
+    return F.arrow_udf(position_batch, "array<struct<position:string,uci:string>>").asNondeterministic()
+
+
 def verdict(n: Column, cells: Column, ply_limit: int | None = PLY_LIMIT, notation: str = "san") -> Column:
     """Struct column with the replay verdict of one game.
 
@@ -205,3 +220,17 @@ def position_trace(wide: DataFrame, legal_moves: bool = True, ply_limit: int | N
         "part", "game_id", *[c for c in wide.columns if c in _TURN_SET or c == "PlyCount"]))))
     trace = _trace_udf(ply_limit, legal_moves)(F.col("ply_count"), replay_cells(df))
     return df.select("part", "game_id", F.inline(trace))
+
+
+def opening_book(wide: DataFrame, ply_limit: int | None = PLY_LIMIT) -> DataFrame:
+    """Per position and move: the playable games in which it was played, and their results.
+
+    Positions reached by different move orders are one. A game counts once for a move
+    that it repeats. Counts are combined before the shuffle, so the first position,
+    which every game shares, is no hot key.
+    """
+    games = with_uci_moves(wide, ply_limit).where("is_valid").select("Result", _positions_udf()("uci_moves").alias("steps"))
+    won = lambda result: F.count_if(F.col("Result") == result)
+    return games.select("Result", F.inline("steps")).groupBy("position", "uci").agg(
+        F.count(F.lit(1)).alias("n_games"), won("1-0").alias("white_wins"), won("1/2-1/2").alias("draws"),
+        won("0-1").alias("black_wins"))
