@@ -153,6 +153,6 @@ def private_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of each document: how much of each certain kind, a digest of those spans, and all spans."""
     found = with_private_data(read_table(spark, folder, "documents").select("doc_id", "text"))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    certain = F.filter("private", lambda s: s["kind"].isin(*CERTAIN))
-    counts = [F.size(F.filter("private", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN]
-    return found.select("doc_id", *counts, F.sha2(joined(certain).cast("binary"), 256).alias("base_sha256"), joined(F.col("private")).alias("spans"))
+    of = lambda *kinds: F.filter("private", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN),
+                        F.sha2(joined(of(*CERTAIN)).cast("binary"), 256).alias("base_sha256"), joined(F.col("private")).alias("spans"))

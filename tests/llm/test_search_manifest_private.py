@@ -153,3 +153,12 @@ def test_private_data_of_odd_rows(spark, rows, docs):
     assert private_data.with_private_data(odd).where("size(private) > 0").count() == 1
     assert private_data.with_private_data(docs).count() == len(rows)
     assert private_data.with_private_data(docs.limit(0)).count() == 0
+
+
+def test_private_data_report(spark, tmp_path):
+    texts = {1: "a@b.c 1.2.3.4 x@y.z", 2: None, 3: "é +1 (555) 123-4567, bank DE89 3704 0044 0532 0130 00"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    certain = {1: "email:0:5,email:14:19,ip:6:13", 2: "", 3: "phone:2:19"}
+    assert {tuple(r) for r in private_data.private_data_report(spark, str(tmp_path)).collect()} == {
+        (1, 2, 1, 0, 0, sha(certain[1]), certain[1]), (2, 0, 0, 0, 0, sha(""), ""),
+        (3, 0, 0, 0, 1, sha(certain[3]), certain[3] + ",iban:26:53")}
