@@ -27,7 +27,7 @@ TERM = re.compile("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 BREAKS = bytes(c for c in range(128) if not TERM.match(chr(c)))
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 #: Text bytes in one shard of the index.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 #: Item text that tasks get at once; more items take several passes over the index.
 BLOCK_BYTES = 4 << 20
 INDEX = ("shard long, term string, df long, uses long, docs binary, counts binary, blocks array<int>, "
@@ -53,7 +53,8 @@ class Shard:
     def add(self, ids, data: np.ndarray, offsets: np.ndarray) -> None:
         data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
         term, row, start, stop = words(data, offsets, BREAKS)
-        self.parts.append((ids, data, term, row + self.n, start + self.size, stop - start))
+        small = lambda x: x.astype(np.int32)
+        self.parts.append((ids, data, term, small(row + self.n), small(start + self.size), small(stop - start)))
         self.size += len(data)
         self.n += len(ids)
 
