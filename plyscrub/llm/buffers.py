@@ -126,6 +126,14 @@ def map_batches(df: DataFrame, function, schema) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def schema_with(df: DataFrame, columns: str) -> StructType:
     """The schema of ``df`` followed by ``columns``, written as in SQL."""
     return StructType([*df.schema.fields, *StructType.fromDDL(columns).fields])

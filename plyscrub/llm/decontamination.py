@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .buffers import U64, map_batches, running, schema_with, span_hash, text_slices, words
+from .buffers import U64, map_batches, running, schema_with, spare_name, span_hash, text_slices, words
 
 #: Words are compared without punctuation.
 BREAKS = (string.punctuation + string.whitespace).encode() + bytes(range(32))
@@ -62,13 +62,16 @@ class Benchmark:
     """Items of one block, with an index from their seeds (runs of ``least`` words) to places in them."""
 
     def __init__(self, ids: list, texts: list[str], least: int):
-        self.least, self.ids, self.items = least, [], []
+        self.least, self.ids, self.items, self.short = least, [], [], {}
         for part, data, offsets in text_slices(pa.RecordBatch.from_pydict({"text": pa.array([t.lower() for t in texts])}), limit=1 << 40):
             word, row, _, _ = words(data, offsets, BREAKS)
             for k, item in enumerate(np.split(word, np.searchsorted(row, np.arange(1, len(part))))):
                 if len(item) >= least:
                     self.ids.append(ids[k])
                     self.items.append(item)
+                elif len(item):
+                    whole = int(span_hash(running(item), np.array([0]), np.array([len(item)]))[0])
+                    self.short.setdefault(len(item), {}).setdefault(whole, []).append(ids[k])
         seeds = [windows(running(item), least) for item in self.items]
         self.seeds = np.concatenate(seeds) if seeds else np.zeros(0, U64)
         self.of = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
@@ -78,6 +81,15 @@ class Benchmark:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.seeds >> U64(44)] = True
 
+    def whole(self, word: np.ndarray, row: np.ndarray):
+        """Items too short to have a seed that stand in a text as they are: (row, item)."""
+        for n, items in self.short.items():
+            if len(word) >= n:
+                run = windows(running(word), n)
+                hit = np.flatnonzero((row[n - 1:] == row[:len(row) - n + 1]) & np.isin(run, np.array(list(items), U64)))
+                for k, key in sorted(set(zip(row[hit].tolist(), run[hit].tolist()))):
+                    yield from ((k, item) for item in items[key])
+
     def leaks(self, text: np.ndarray, seeds: np.ndarray, coverage: float) -> list[dict]:
         """Items of which tiles cover at least ``coverage``; ``seeds`` are those the text may share."""
         seeds = np.unique(seeds)
@@ -114,12 +126,12 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6, lea
     """Add ``leaks`` to ``docs``: benchmark items contained in ``text``, as (item_id, coverage).
 
     ``benchmark`` has ``item_id`` and ``text``. Words are compared in lower case and
-    without punctuation; common runs of fewer than ``least`` words do not count, so
-    items shorter than that are never found. Null and empty texts leak nothing, and
+    without punctuation. Common runs of fewer than ``least`` words do not count, but for
+    items shorter than that, which are found where they stand whole. Null and empty texts leak nothing, and
     an empty benchmark leaves every array empty. A column ``leaks`` is replaced.
     """
     docs = docs.drop("leaks")
-    names = docs.columns
+    names, lower = docs.columns, spare_name(docs, "lower")
     kind = f"array<struct<item_id:{dict(benchmark.dtypes)['item_id']},coverage:double>>"
     found = docs.withColumn("leaks", F.array().cast(kind))
     for block in _blocks(benchmark):
@@ -128,7 +140,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6, lea
         def search(batches, shared=shared):
             items = Benchmark(*shared.value, least)
             for batch in batches:
-                for part, data, offsets in text_slices(batch, "_lower"):
+                for part, data, offsets in text_slices(batch, lower):
                     word, row, _, _ = words(data, offsets, BREAKS)
                     edge = np.searchsorted(row, np.arange(len(part) + 1))
                     seed = windows(running(word), least)
@@ -137,10 +149,12 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6, lea
                     found = part.column("leaks").to_pylist()
                     for k, own in zip(*_groups(row[hit], seed[hit])):
                         found[k] += items.leaks(word[edge[k]:edge[k + 1]], own, coverage)
+                    for k, item in items.whole(word, row):
+                        found[k].append({"item_id": item, "coverage": 1.0})
                     yield pa.RecordBatch.from_arrays(
                         [*(part.column(c) for c in names), pa.array(found, part.schema.field("leaks").type)], [*names, "leaks"])
 
-        found = map_batches(found.withColumn("_lower", F.lower("text")), search, schema_with(docs, f"leaks {kind}"))
+        found = map_batches(found.withColumn(lower, F.lower("text")), search, schema_with(docs, f"leaks {kind}"))
     return found
 
 

@@ -61,6 +61,7 @@ class Shard:
     def pack(self, number: int) -> pa.Table:
         """One row for each term, after one row (with an empty term) that lists the documents."""
         ids, data, term, row, start, width = (np.concatenate(x) for x in zip(*self.parts))
+        self.parts = []
         length = np.bincount(row, minlength=self.n)
         # Shorter documents come first, so that neighbours have like lengths and a block's bound is tight.
         order = np.argsort(length, kind="stable")

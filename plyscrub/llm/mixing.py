@@ -9,6 +9,7 @@ position, and a range sort by position lays the documents out in training order.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,15 +102,31 @@ def mixed_documents(docs: DataFrame, weights: tuple = WEIGHTS, repeats: int = RE
     inside a document, it is in if at least half of it is read. Documents without
     words are left out, as they add nothing. Rows equal in id and text are read together.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    rows = keyed.select(F.col("_key").alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
-    mix = mix_sources(rows.groupBy("doc_id", "source").agg(F.sum("size").alias("size")), weights, repeats)
+    # The columns of a document travel in one struct, so none can clash with those used here.
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("doc"))
+    mix = mix_sources(keyed.groupBy(F.col("key").alias("doc_id"), "source").agg(F.sum("size").alias("size")), weights, repeats)
     passes = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + 0.5).cast("int")
-    read = (mix.where("taken > 0").withColumn("_positions", F.slice("positions", 1, passes)).where("size(_positions) > 0")
-            .select(F.col("doc_id").alias("_key"), F.col("source").alias("_source"), "_positions"))
-    found = keyed.join(read, (keyed["_key"] == read["_key"]) & keyed["source"].eqNullSafe(read["_source"]))
-    return (found.select(*(keyed[c] for c in docs.columns), F.explode("_positions").alias("_position"))
-            .orderBy("_position").select(*docs.columns))
+    read = (mix.where("taken > 0").select(F.col("doc_id").alias("of_key"), F.col("source").alias("of_source"), F.slice("positions", 1, passes).alias("positions"))
+            .where("size(positions) > 0"))
+    found = keyed.join(read, F.expr("key = of_key and source <=> of_source"))
+    return found.select("doc", "key", F.explode("positions").alias("position")).orderBy("position", "key").select("doc.*")
+
+
+def with_position(docs: DataFrame) -> DataFrame:
+    """Add ``position`` to stored documents: it rises in the order in which they were written.
+
+    Spark reads the files of a table in any order, so this recovers the training order
+    of a stored mix from the numbers of its files and the rows in them. Documents that
+    do not come straight from files are numbered as they come. A column ``position``
+    is replaced.
+    """
+    docs = docs.drop("position")
+    number = lambda pattern: F.coalesce(F.regexp_extract(F.col("_metadata.file_name"), pattern, 1).try_cast("long"), F.lit(0))
+    try:
+        return docs.select("*", (F.shiftleft(number("^part-([0-9]+)"), 42) + F.shiftleft(number("-c([0-9]+)[.]"), 32)
+                                 + F.col("_metadata.row_index")).alias("position"))
+    except AnalysisException:  # no files, no such columns
+        return docs.withColumn("position", F.monotonically_increasing_id())
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:

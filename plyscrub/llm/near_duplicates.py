@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize, ship_package
 from ..sources.tables import read_table
-from .buffers import U64, map_batches, mix, ngrams, signed, text_slices, words
+from .buffers import U64, map_batches, mix, ngrams, signed, spare_name, text_slices, words
 from .components import components
 
 #: Members of a bucket in one block; a task compares two blocks.
@@ -223,7 +223,7 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """
     first = near_duplicates(docs, **options).groupBy("class_id", F.when(F.col("class_id").isNull(), F.col("text_key")).alias("loose")) \
         .agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.text_key")
-    key = "_text_key"
+    key = spare_name(docs, "text_key")
     return (docs.withColumn(key, F.xxhash64("doc_id", "text"))
             .join(first.withColumnRenamed("text_key", key), key).dropDuplicates([key]).select(docs.columns))
 

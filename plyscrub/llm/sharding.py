@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .buffers import spare_name
 
 #: A prime well above a hundred times the number of shards keeps shares within a percent.
 SLOTS = 65_537
@@ -58,14 +59,14 @@ def with_shard(docs: DataFrame, shards: dict[str, float] | None = None, slots: i
     go to the same shard; all columns are kept, and a column ``shard`` is replaced.
     """
     shards = shards or dict.fromkeys(SHARDS, 1.0)
-    names = list(shards)
+    names, slot = list(shards), spare_name(docs, "slot")
     owners = fill_slots(shards, slots)
     table = docs.sparkSession.createDataFrame(
-        [(k, names[o]) for k, o in enumerate(owners.tolist())], "_slot int, shard string")
+        [(k, names[o]) for k, o in enumerate(owners.tolist())], f"{slot} int, shard string")
     key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.col("text")))
     docs = docs.drop("shard")
-    return (docs.withColumn("_slot", F.pmod(key, F.lit(slots)).cast("int"))
-            .join(F.broadcast(table), "_slot").select(*docs.columns, "shard"))
+    return (docs.withColumn(slot, F.pmod(key, F.lit(slots)).cast("int"))
+            .join(F.broadcast(table), slot).select(*docs.columns, "shard"))
 
 
 def shard_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..sources.tables import read_table
-from .buffers import BYTE_VALUES, SPACE, U64, map_batches, running, schema_with, signed, span_hash, text_slices, words
+from .buffers import BYTE_VALUES, SPACE, U64, map_batches, running, schema_with, signed, spare_name, span_hash, text_slices, words
 from .language_id import held_out
 
 #: Words whose counts every task gets; the counts of all others come by a join.
@@ -186,6 +186,8 @@ def text_likelihoods(docs: DataFrame, training: DataFrame, model: str) -> DataFr
     end = float(np.log10((1 - SPELLED) * ends / max(1, total[0]) + SPELLED * np.exp(log_p[-1])))
     names = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
 
+    number, rest, more = (spare_name(docs, name) for name in ("row", "rare", "more"))
+
     def score(batches):
         lattice = Lattice(pieces, log_p[:-1])
         known, known_c = frequent.value
@@ -213,23 +215,23 @@ def text_likelihoods(docs: DataFrame, training: DataFrame, model: str) -> DataFr
                      pa.array(add(np.log10(c + 1.0)) + np.log10(ends + 1) - size * log_floor),
                      pa.array(add(whole) + end),
                      pa.ListArray.from_arrays(pa.array(edge.astype(np.int32)), asked)],
-                    [*names, "n_tokens", "n_known", "base_score", "score", "rare"])
+                    [*names, "n_tokens", "n_known", "base_score", "score", rest])
 
     kept = docs.select(*names, "text")
     schema = schema_with(docs.select(*names), "n_tokens long, n_known long, base_score double, score double, "
-                                              "rare array<struct<word:long,times:int,pieced:double>>")
-    scored = map_batches(kept, score, schema).withColumn("_row", F.monotonically_increasing_id())
+                                              f"{rest} array<struct<word:long,times:int,pieced:double>>")
+    scored = map_batches(kept, score, schema).withColumn(number, F.monotonically_increasing_id())
     scored = materialize(scored, "scored-texts")
     whole = F.log10((1 - SPELLED) * F.col("c") / max(1, total[0]) + SPELLED * F.pow(F.lit(10.0), "pieced"))
-    rare = (scored.select("_row", F.inline("rare")).join(counts, "word", "left").groupBy("_row")
-            .agg(F.sum(F.when(F.col("c") > 0, F.col("times"))).alias("more"),
-                 F.sum(F.col("times") * F.log10(F.coalesce("c", F.lit(0)) + 1)).alias("gain"),
-                 F.sum(F.col("times") * F.coalesce(whole, F.col("pieced") + float(np.log10(SPELLED)))).alias("rest")))
-    return scored.join(rare, "_row", "left").select(
-        *names, "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+    rare = (scored.select(F.col(number).alias("text_row"), F.inline(rest)).join(counts, "word", "left").groupBy(F.col("text_row").alias(number))
+            .agg(F.struct(F.sum(F.when(F.col("c") > 0, F.col("times"))).alias("known"),
+                          F.sum(F.col("times") * F.log10(F.coalesce("c", F.lit(0)) + 1)).alias("base"),
+                          F.sum(F.col("times") * F.coalesce(whole, F.col("pieced") + float(np.log10(SPELLED)))).alias("score")).alias(more)))
+    return scored.join(rare, number, "left").select(
+        *names, "n_tokens", (F.col("n_known") + F.coalesce(f"{more}.known", F.lit(0))).alias("n_known"),
         F.lit(total[0]).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("score"))
+        (F.col("base_score") + F.coalesce(f"{more}.base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce(f"{more}.score", F.lit(0.0))).alias("score"))
 
 
 def likelihood_report(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:

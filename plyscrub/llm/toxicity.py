@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..sources.tables import read_table
-from .buffers import BYTE_VALUES, U64, map_batches, running, schema_with, text_slices
+from .buffers import BYTE_VALUES, U64, map_batches, running, schema_with, spare_name, text_slices
 from .decontamination import BREAKS, windows
 
 GRAM = 5
@@ -133,21 +133,21 @@ def with_severity(docs: DataFrame, grader: Grader) -> DataFrame:
     replaced; every text is graded as a whole, by itself.
     """
     docs = docs.drop("severity", "toxic")
-    names = docs.columns
+    names, lower = docs.columns, spare_name(docs, "lower")
     shared = docs.sparkSession.sparkContext.broadcast(grader)
 
     def grade(batches):
         weights, thresholds = shared.value
         wanted = weights != 0
         for batch in batches:
-            for part, data, offsets in text_slices(batch, "_lower"):
+            for part, data, offsets in text_slices(batch, lower):
                 row, slot = features(data, offsets, wanted)
                 score = np.bincount(row, weights[slot], len(part))
                 above = 1 / (1 + np.exp(np.clip(thresholds[:, None] - score, -30, 30))) * (np.diff(offsets) > 0)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array(above.sum(0)), pa.array(above[0] > 0.5)],
                                                  [*names, "severity", "toxic"])
 
-    return map_batches(docs.withColumn("_lower", F.lower("text")), grade, schema_with(docs, "severity double, toxic boolean"))
+    return map_batches(docs.withColumn(lower, F.lower("text")), grade, schema_with(docs, "severity double, toxic boolean"))
 
 
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Each operator against a plain version of itself, on small and odd rows made up for the tests."""
 
 import collections
+import hashlib
 import math
 import os
 import random
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plyscrub.llm import (decontamination, language_id, mixing, near_duplicates, repeated_passages, sharding,
+from plyscrub.llm import (decontamination, language_id, mixing, near_duplicates, private_data, repeated_passages, sharding,
                           text_likelihood, token_counts, toxicity, vector_search)
 from plyscrub.llm.components import components
 
@@ -149,10 +150,11 @@ def test_lattice_sums_over_all_segmentations():
 def test_leaks_in_any_order(spark, odd):
     item = "One two three four five six seven. Alpha beta gamma delta epsilon zeta eta."
     turned = "alpha beta gamma delta epsilon zeta eta, one two three four five six seven"
-    benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")
-    docs = documents(spark, [(1, "before " + turned + " after", "s", "en", "x"), (2, "one two three four five six", "s", "en", "x"), (3, None, None, None, None)])
-    found = {r.doc_id: [(x.item_id, x.coverage) for x in r.leaks] for r in decontamination.with_leaks(docs, benchmark).collect()}
-    assert found == {1: [(1, 1.0)], 2: [], 3: []}
+    benchmark = spark.createDataFrame([(1, item), (2, None), (3, "After ALL!"), (4, ""), (5, "after")], "item_id long, text string")
+    docs = documents(spark, [(1, "before " + turned + " after", "s", "en", "x"), (2, "one two three four five six", "s", "en", "x"),
+                             (3, None, None, None, None), (4, "it was after all", "s", "en", "x"), (5, "all", "s", "en", "x")])
+    found = {r.doc_id: sorted((x.item_id, x.coverage) for x in r.leaks) for r in decontamination.with_leaks(docs, benchmark).collect()}
+    assert found == {1: [(1, 1.0), (5, 1.0)], 2: [], 3: [], 4: [(3, 1.0), (5, 1.0)], 5: []}
     assert decontamination.with_leaks(odd, benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
@@ -223,8 +225,61 @@ def test_pipeline_on_odd_rows(spark, data_dir):
 
     folder = os.path.join(data_dir, "odd")
     docs = corpus_pipeline.run(spark, folder)
-    assert docs.count() > 0 and "shard" in docs.columns
+    assert docs.count() > 0 and {"shard", "position"} <= set(docs.columns)
     nothing = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         nothing = stage(spark, nothing, folder)
         assert nothing.count() == 0
+
+
+def test_documents_keep_columns_with_any_name(spark):
+    """Names that the operators use for columns of their own must not touch those of the input."""
+    names = ("_slot slot _key key _position _positions positions _text_key text_key _lower lower _row row rare more doc "
+             "size of_key of_source member copies word times").split()
+    docs = spark.createDataFrame([(k, f"text number {k} has its own words w{k} v{k}", "s", *(f"{n}{k}" for n in names)) for k in range(12)],
+                                 "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    want = {tuple(r) for r in docs.collect()}
+    benchmark = spark.createDataFrame([(1, "nothing of this is there")], "item_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(12)], "doc_id long, grade int")
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    scored = text_likelihood.text_likelihoods(docs.withColumn("own", F.col("text")), docs, model)
+    for result in (sharding.with_shard(docs), mixing.mixed_documents(docs), mixing.with_position(docs), near_duplicates.without_near_duplicates(docs),
+                   decontamination.with_leaks(docs, benchmark), toxicity.with_severity(docs, toxicity.train_grader(docs, labels)),
+                   language_id.with_language(docs, {}), token_counts.with_token_counts(docs, os.path.join(TOKENIZERS, "byte_bpe_50k.json")),
+                   private_data.with_private_data(docs), scored.withColumnRenamed("own", "text")):
+        assert {tuple(r) for r in result.select(docs.columns).collect()} == want
+
+
+def test_stored_mix_keeps_its_order(spark, tmp_path):
+    docs = documents(spark, [(k, "w " * (k % 9 + 1), f"s{k % 4}", "en", "x") for k in range(3000)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = mixing.mixed_documents(docs)
+        mixed.write.option("maxRecordsPerFile", 150).parquet(str(tmp_path / "mixed"))
+        want = [r.doc_id for r in mixed.collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.parquet(str(tmp_path / "mixed"))
+    assert len(stored.inputFiles()) > 16
+    assert [r.doc_id for r in mixing.with_position(stored).orderBy("position").collect()] == want
+
+
+def test_repeated_passage_report(spark, tmp_path):
+    """Passages just above and below 400 bytes, repeated in one text and across texts."""
+    rng = random.Random(9)
+    noise = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
+    shared = [noise(n) for n in (330, 390, 500, 900)]
+    texts = ["".join(rng.choice([noise(rng.randint(1, 300)), *shared]) for _ in range(rng.randint(0, 5))) for _ in range(40)] + [None, "", "a" * 401, "b" * 400]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    data = [(t or "").encode() for t in texts]
+    count = collections.Counter(b[p:p + 400] for b in data for p in range(len(b) - 399))
+    want = set()
+    for k, b in enumerate(data):
+        gone = np.zeros(len(b) + 2, bool)
+        for p in range(len(b) - 399):
+            if count[b[p:p + 400]] > 1:
+                gone[p + 1:p + 401] = True
+        kept = bytes(np.frombuffer(b, np.uint8)[~gone[1:-1]])
+        want.add((k, len(b), int(gone.sum()), int((np.diff(gone.astype(int)) > 0).sum()), hashlib.sha256(kept).hexdigest()))
+    got = repeated_passages.repeated_passage_report(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    assert {tuple(r) for r in got.collect()} == want
