@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plyscrub.llm.decontamination import with_leaks
 from plyscrub.llm.language_id import UNKNOWN, language_profiles, with_language
-from plyscrub.llm.mixing import mixed_documents
+from plyscrub.llm.mixing import mixed_documents, with_position
 from plyscrub.llm.near_duplicates import without_near_duplicates
 from plyscrub.llm.sharding import with_shard
 from plyscrub.session import materialize
@@ -44,8 +44,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the shard of every document."""
-    return with_shard(docs)
+    """Add the shard of every document, and its position in training order."""
+    return with_shard(with_position(docs))
 
 
 STAGES = [
