@@ -3,8 +3,9 @@
 Each game is a sequential fold over its moves, so the replay runs as an
 Arrow-batched scalar UDF: Spark ships one Arrow batch of ``(ply_count, cells)`` to a
 Python worker, every row is replayed with the private rules in ``_board``, and
-a struct column comes back. There is no shuffle: the UDF sits in the same stage
-as the scan, so partition and column pruning still reach the Parquet reader.
+a struct column comes back. Games of a batch that start alike share the replay of
+their common plies. Rows are dealt evenly over tasks first, because a replay costs far
+more than moving its game; filters and column pruning still reach the Parquet reader.
 
 Verdict columns: ``is_valid, reason, fail_ply, fail_token, plies_applied, ending``.
 ``reason`` is NULL for a valid game; otherwise ``bad_ply_count``, ``too_long``,
@@ -23,10 +24,13 @@ from pyspark.sql import functions as F
 from plyscrub.functions.notation import TURN_KEYS
 from plyscrub.operators import _board
 from plyscrub.operators.shape import CELLS, has_ply_count, pack_turns, raw_cells, with_ply_count
-from plyscrub.session import ship_package
+from plyscrub.session import input_bytes, ship_package
 
 _TURN_SET = frozenset(TURN_KEYS)
 
+# Stored bytes of games that one task replays, about 50,000 games.
+TASK_BYTES = 32 << 20
+
 # Replay stops with reason too_long once this many plies have been applied.
 PLY_LIMIT = 400
 
@@ -36,35 +40,23 @@ VERDICT_TYPE = ("struct<is_valid:boolean,reason:string,fail_ply:int,fail_token:s
 _VERDICT_ARROW = pa.struct([("is_valid", pa.bool_()), ("reason", pa.string()), ("fail_ply", pa.int32()),
                             ("fail_token", pa.string()), ("plies_applied", pa.int32()), ("ending", pa.string())])
 
-TRACE_TYPE = ("array<struct<ply:int,turn_key:string,token:string,uci:string,fen:string,white_to_move:boolean,"
-              "castling_rights:string,en_passant_square:string,halfmove_clock:int,fullmove_number:int,"
-              "legal_moves:array<string>>>")
-_TRACE_ARROW = pa.list_(pa.struct([
+# Plies in one batch of a trace; with all legal moves, a ply takes about a kilobyte.
+TRACE_ROWS = 8192
+TRACE_COLUMNS = ("ply int, turn_key string, token string, uci string, fen string, white_to_move boolean, "
+                 "castling_rights string, en_passant_square string, halfmove_clock int, fullmove_number int, "
+                 "legal_moves array<string>")
+_TRACE_ARROW = [
     ("ply", pa.int32()), ("turn_key", pa.string()), ("token", pa.string()), ("uci", pa.string()),
     ("fen", pa.string()), ("white_to_move", pa.bool_()), ("castling_rights", pa.string()),
     ("en_passant_square", pa.string()), ("halfmove_clock", pa.int32()), ("fullmove_number", pa.int32()),
-    ("legal_moves", pa.list_(pa.string()))]))
-
-
-def _judge_row(n, cells, ply_limit, coordinate, want_moves=False, want_trace=False, want_legal=False):
-    try:
-        return _board.judge(n, cells or [], ply_limit, coordinate, want_moves, want_trace, want_legal)
-    except Exception:
-        # An unexpected failure rejects only its own row.
-        return ("row_error", None, None, 0, None, [] if want_moves else None, [] if want_trace else None)
+    ("legal_moves", pa.list_(pa.string()))]
 
 
 @functools.lru_cache(maxsize=None)
 def _verdict_udf(ply_limit, coordinate):
     def replay_batch(counts: pa.Array, cells: pa.Array) -> pa.Array:
-        reasons, fails, tokens, applied, endings = [], [], [], [], []
-        for n, c in zip(counts.to_pylist(), cells.to_pylist()):
-            r = _judge_row(n, c, ply_limit, coordinate)
-            reasons.append(r[0])
-            fails.append(r[1])
-            tokens.append(r[2])
-            applied.append(r[3])
-            endings.append(r[4])
+        judged = _board.judge_many(list(zip(counts.to_pylist(), cells.to_pylist())), ply_limit, coordinate)
+        reasons, fails, tokens, applied, endings = ([r[k] for r in judged] for k in range(5))
         return pa.StructArray.from_arrays(
             [pa.array([r is None for r in reasons], pa.bool_()), pa.array(reasons, pa.string()),
              pa.array(fails, pa.int32()), pa.array(tokens, pa.string()), pa.array(applied, pa.int32()),
@@ -77,36 +69,38 @@ def _verdict_udf(ply_limit, coordinate):
 
 
 @functools.lru_cache(maxsize=None)
-def _moves_udf(ply_limit, coordinate):
-    def canonical_batch(counts: pa.Array, cells: pa.Array) -> pa.Array:
-        out = []
-        for n, c in zip(counts.to_pylist(), cells.to_pylist()):
-            r = _judge_row(n, c, ply_limit, coordinate, want_moves=True)
-            out.append({"is_valid": r[0] is None, "plies_applied": r[3], "uci_moves": r[5]})
-        return pa.array(out, pa.struct([("is_valid", pa.bool_()), ("plies_applied", pa.int32()),
-                                        ("uci_moves", pa.list_(pa.string()))]))
+def _moves_udf(ply_limit, notation):
+    def moves_batch(counts: pa.Array, cells: pa.Array) -> pa.Array:
+        judged = _board.judge_many(list(zip(counts.to_pylist(), cells.to_pylist())), ply_limit, want_moves=notation)
+        return pa.StructArray.from_arrays([pa.array([r[0] is None for r in judged], pa.bool_()),
+                                           pa.array([r[5] for r in judged], pa.list_(pa.string()))], ["is_valid", "moves"])
 
-    return F.arrow_udf(canonical_batch,
-                       "struct<is_valid:boolean,plies_applied:int,uci_moves:array<string>>").asNondeterministic()
+    return F.arrow_udf(moves_batch, "struct<is_valid:boolean,moves:array<string>>").asNondeterministic()
 
 
-@functools.lru_cache(maxsize=None)
-def _trace_udf(ply_limit, want_legal):
-    def trace_batch(counts: pa.Array, cells: pa.Array) -> pa.Array:
-        out = []
-        for n, c in zip(counts.to_pylist(), cells.to_pylist()):
-            r = _judge_row(n, c, ply_limit, False, want_trace=True, want_legal=want_legal)
+def _trace_batches(ply_limit, want_legal):
+    """Replays batches of (part, game_id, ply_count, cells) into rows of positions, a bounded number at a time."""
+    def trace(batches):
+        for batch in batches:
+            part, game_id, counts, cells = (c.to_pylist() for c in batch.columns)
+            judged = _board.judge_many(list(zip(counts, cells)), ply_limit, want_trace=True, want_legal=want_legal)
             rows = []
-            for i, (fen, white, rights, ep, half, full, legal, uci) in enumerate(r[6]):
-                ply = i + 1
-                rows.append({"ply": ply, "turn_key": ("W" if ply % 2 else "B") + str((ply + 1) // 2),
-                             "token": c[i], "uci": uci, "fen": fen, "white_to_move": white,
-                             "castling_rights": rights, "en_passant_square": ep, "halfmove_clock": half,
-                             "fullmove_number": full, "legal_moves": legal})
-            out.append(rows)
-        return pa.array(out, _TRACE_ARROW)
+            for at, result in enumerate(judged):
+                for ply, (fen, white, rights, ep, half, full, legal, uci) in enumerate(result[6], 1):
+                    rows.append((part[at], game_id[at], ply, ("W" if ply % 2 else "B") + str((ply + 1) // 2), cells[at][ply - 1],
+                                 uci, fen, white, rights, ep, half, full, legal))
+                if len(rows) >= TRACE_ROWS:
+                    yield _trace_rows(rows, batch.schema)
+                    rows = []
+            if rows:
+                yield _trace_rows(rows, batch.schema)
+
+    return trace
 
-    return F.arrow_udf(trace_batch, TRACE_TYPE).asNondeterministic()
+
+def _trace_rows(rows, schema):
+    columns = [("part", schema.field(0).type), ("game_id", schema.field(1).type), *_TRACE_ARROW]
+    return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, (_, kind) in zip(zip(*rows), columns)], [name for name, _ in columns])
 
 
 @functools.lru_cache(maxsize=None)
@@ -147,12 +141,15 @@ def replay_cells(wide: DataFrame) -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal rows evenly over ``spark.sql.shuffle.partitions`` tasks before the CPU-bound replay.
+    """Deal rows evenly over tasks before the CPU-bound replay.
 
     Shuffling a game costs little beside replaying it, and files, row groups and
-    filters leave some tasks with far more games than others.
+    filters leave some tasks with far more games than others. There are
+    ``spark.sql.shuffle.partitions`` tasks, and more once they would read over
+    ``TASK_BYTES`` each.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(tasks, input_bytes(df) // TASK_BYTES))
 
 
 def judge_games(wide: DataFrame, ply_limit: int | None = PLY_LIMIT, notation: str = "san",
@@ -171,10 +168,12 @@ def judge_games(wide: DataFrame, ply_limit: int | None = PLY_LIMIT, notation: st
             "*", F.lit(False).alias("is_valid"), F.lit("missing_ply_count_column").alias("reason"),
             F.lit(None).cast("int").alias("fail_ply"), F.lit(None).cast("string").alias("fail_token"),
             F.lit(0).alias("plies_applied"), F.lit(None).cast("string").alias("ending"))
+    # Cut before the shuffle: where only the verdict is wanted, nothing else of the game moves.
+    cut = df.withColumn("_replay", replay_cells(df))
     if spread_rows:
-        df = spread(df)
-    v = verdict(F.col("ply_count"), replay_cells(df), ply_limit, notation)
-    return df.withColumn("_verdict", v).select(
+        cut = spread(cut)
+    v = verdict(F.col("ply_count"), F.col("_replay"), ply_limit, notation)
+    return cut.withColumn("_verdict", v).select(
         *[F.col(f"`{c}`") for c in df.columns], *[F.col("_verdict." + c).alias(c) for c in VERDICT_COLUMNS])
 
 
@@ -196,14 +195,22 @@ def validate_games(wide: DataFrame, ply_limit: int | None = PLY_LIMIT, notation:
 def with_uci_moves(wide: DataFrame, ply_limit: int | None = PLY_LIMIT, spread_rows: bool = True) -> DataFrame:
     """Rows of a game table (turn columns packed) plus ``is_valid`` and ``uci_moves``: the
     playable prefix as coordinate moves (``e2e4``, promotion ``e7e8q``, castling ``e1g1``)."""
+    return _with_moves(wide, "uci", ply_limit, spread_rows).drop("ply_count")
+
+
+def with_export_moves(wide: DataFrame, ply_limit: int | None = PLY_LIMIT) -> DataFrame:
+    """Rows of a game table (turn columns packed) plus ``ply_count``, ``is_valid`` and ``san_moves``: the
+    playable prefix in the shortest unambiguous notation, with marks for check and mate."""
+    return _with_moves(wide, "san", ply_limit)
+
+
+def _with_moves(wide: DataFrame, notation: str, ply_limit: int | None, spread_rows: bool = True) -> DataFrame:
     ship_package(wide.sparkSession)
     df = pack_turns(with_ply_count(wide))
     if spread_rows:
         df = spread(df)
-    res = _moves_udf(ply_limit, False)(F.col("ply_count"), replay_cells(df))
-    return df.withColumn("_r", res).select(
-        *[F.col(f"`{c}`") for c in df.columns if c != "ply_count"], F.col("_r.is_valid").alias("is_valid"),
-        F.col("_r.uci_moves").alias("uci_moves"))
+    return df.withColumn("_r", _moves_udf(ply_limit, notation)(F.col("ply_count"), replay_cells(df))).select(
+        *[F.col(f"`{c}`") for c in df.columns], F.col("_r.is_valid").alias("is_valid"), F.col("_r.moves").alias(f"{notation}_moves"))
 
 
 def canonicalize_moves(wide: DataFrame, ply_limit: int | None = PLY_LIMIT) -> DataFrame:
@@ -218,8 +225,10 @@ def position_trace(wide: DataFrame, legal_moves: bool = True, ply_limit: int | N
     ship_package(wide.sparkSession)
     df = spread(pack_turns(with_ply_count(wide.select(
         "part", "game_id", *[c for c in wide.columns if c in _TURN_SET or c == "PlyCount"]))))
-    trace = _trace_udf(ply_limit, legal_moves)(F.col("ply_count"), replay_cells(df))
-    return df.select("part", "game_id", F.inline(trace))
+    df = df.select("part", "game_id", "ply_count", replay_cells(df).alias("cells"))
+    kinds = dict(df.dtypes)
+    return df.mapInArrow(_trace_batches(ply_limit, legal_moves),
+                         f"part {kinds['part']}, game_id {kinds['game_id']}, {TRACE_COLUMNS}")
 
 
 def opening_book(wide: DataFrame, ply_limit: int | None = PLY_LIMIT) -> DataFrame:

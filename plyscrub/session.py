@@ -54,6 +54,12 @@ def materialize(df, name: str):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def input_bytes(df) -> int:
+    """Stored bytes that ``df`` reads, by Spark's own estimate; 0 if it has none."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size if size < 1 << 60 else 0
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers that do not share the driver's path."""
     sc = spark.sparkContext
