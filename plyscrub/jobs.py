@@ -16,6 +16,7 @@ from plyscrub.plans import clean, incremental
 from plyscrub.streaming import clean as streaming
 from plyscrub.streaming import feed as feed_stream
 from plyscrub.session import shared_dir
+from plyscrub.sources import pgn
 from plyscrub.sources.tables import check_part_range, read_table, select_parts, stream_table
 
 GAMES = "game_moves"
@@ -398,6 +399,23 @@ def upsert_clean_archive(spark: SparkSession, base: str, archive: str | None = N
     return incremental.read_archive(spark, archive).select("game_id", "part", "IngestedAt", "PlyCount", "n_versions")
 
 
+# ----- exchange with other programs ------------------------------------------------------------------
+def export_pgn(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
+    """Every clean game as PGN text, written to one folder of text files for each dataset file."""
+    dst = dst or shared_dir(spark, "pgn")
+    games = clean.stage(clean.export_rows(_games(spark, base)), f"{dst}/games", None)
+    pgn.write_pgn(games, f"{dst}/text")
+    return games
+
+
+def import_pgn(spark: SparkSession, path: str, dst: str | None = None) -> DataFrame:
+    """Games of the PGN files at ``path``, also written to ``dst`` as the wide table that cleaning reads."""
+    dst = dst or shared_dir(spark, "imported")
+    games = clean.stage(pgn.read_pgn(spark, path), f"{dst}/games", None)
+    pgn.wide_games(games).write.mode("overwrite").parquet(f"{dst}/{GAMES}.parquet")
+    return games
+
+
 # ----- streaming ------------------------------------------------------------------------------------
 def streaming_clean(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
     """Route game rows to clean and reject sinks as files land; per-file counts of what was routed."""

@@ -14,6 +14,7 @@ be addressed by key, so it is clean exactly when it is valid itself.
 from __future__ import annotations
 
 import datetime
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,12 @@ from pyspark.sql.types import StructType
 from plyscrub.functions.notation import trimmed
 from plyscrub.operators import replay, reports, runlog
 from plyscrub.operators.replay import VERDICT_COLUMNS
-from plyscrub.operators.shape import unpack_turns
-from plyscrub.session import exists, shared_dir
+from plyscrub.operators.shape import CELLS, TURN_SET, unpack_turns
+from plyscrub.session import exists, materialize, shared_dir
+from plyscrub.sources.pgn import pgn_text
 from plyscrub.sources.tables import check_part_range, select_parts
 
+
 def corrupt():
     return F.col("reason").isNotNull()
 
@@ -55,6 +58,14 @@ def drop_corrupted(judged: DataFrame) -> DataFrame:
     return unpack_turns(clean_rows(judged).select(*[F.col(f"`{c}`") for c in original_columns(judged)]))
 
 
+def export_rows(games: DataFrame, ply_limit: int | None = replay.PLY_LIMIT) -> DataFrame:
+    """The rows that survive cleaning, as (part, game_id, pgn)."""
+    tags = ["part", "game_id", "PlyCount", "Event", "Site", "White", "Black", "Result", "UTCStart"]
+    played = replay.with_export_moves(games.select(*(c for c in games.columns if c in tags or c in TURN_SET)), ply_limit).drop(CELLS)
+    played = materialize(played.withColumn("reason", F.when(~F.col("is_valid"), "corrupt")), "export-moves")
+    return clean_rows(played).select("part", "game_id", pgn_text(played).alias("pgn"))
+
+
 def stage(df: DataFrame, path: str, partition_by: str | None = "part") -> DataFrame:
     """Write a table once and read it back, cutting the lineage behind it."""
     w = df.write.mode("overwrite")
@@ -201,18 +212,43 @@ def rewrite_dirty_parts(spark: SparkSession, dataset: str, ply_limit: int | None
     3. Dirty parts that keep nothing are overwritten with an empty file, so they
        hold no rows rather than their old ones.
     Returns the per-part actions.
+
+    A journal in the dataset (``_rewrites``, which readers skip) notes when the staged
+    copy is complete and when all parts are replaced. If a run stops in between, parts
+    may be missing; the next run then only finishes it from the staged copy and returns
+    its actions. Nothing may be added to the dataset before that.
     """
-    scratch = shared_dir(spark, "rewrite")
-    judged = stage(replay.judge_games(spark.read.parquet(dataset), ply_limit), os.path.join(scratch, "verdicts"))
-    actions = stage(part_actions(judged).select("part", "action", "n_kept"), os.path.join(scratch, "actions"), None)
-    dirty = actions.where(F.col("action") != "unchanged").select("part")
-    kept = drop_corrupted(judged).join(dirty, "part", "left_semi")
-    staged = stage(kept, os.path.join(scratch, "kept"))
+    journal = os.path.join(dataset, "_rewrites")
+    stopped = _stopped_rewrite(spark, journal)
+    scratch = stopped["staged"] if stopped else shared_dir(spark, "rewrite")
+    if stopped:
+        schema = StructType.fromJson(json.loads(stopped["schema"]))
+        actions = spark.read.parquet(os.path.join(scratch, "actions"))
+    else:
+        judged = stage(replay.judge_games(spark.read.parquet(dataset), ply_limit), os.path.join(scratch, "verdicts"))
+        actions = stage(part_actions(judged).select("part", "action", "n_kept"), os.path.join(scratch, "actions"), None)
+        dirty = actions.where(F.col("action") != "unchanged").select("part")
+        schema = stage(drop_corrupted(judged).join(dirty, "part", "left_semi"), os.path.join(scratch, "kept")).schema
+        _note(spark, journal, scratch, "staged", schema)
     emptied = [r.part for r in actions.where(F.col("action") == "emptied").select("part").collect()]
-    replace_parts(staged, dataset, emptied)
+    replace_parts(spark.read.schema(schema).parquet(os.path.join(scratch, "kept")), dataset, emptied)
+    _note(spark, journal, scratch, "replaced", schema)
     return actions
 
 
+def _note(spark: SparkSession, journal: str, staged: str, step: str, schema: StructType) -> None:
+    entry = spark.createDataFrame([(staged, step, schema.json())], "staged string, step string, schema string")
+    entry.coalesce(1).write.mode("append").parquet(journal)
+
+
+def _stopped_rewrite(spark: SparkSession, journal: str):
+    """The journal entry of a run that has staged its rows but not replaced all parts, or None."""
+    if not exists(spark, journal):
+        return None
+    entries = spark.read.parquet(journal)
+    return entries.where("step = 'staged'").join(entries.where("step = 'replaced'").select("staged"), "staged", "left_anti").first()
+
+
 def replace_parts(staged: DataFrame, dataset: str, emptied: list[int]) -> None:
     """Replace the parts present in ``staged`` and clear the ``emptied`` ones.
 
