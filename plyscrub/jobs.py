@@ -482,8 +482,7 @@ def _games_of_feed(spark: SparkSession, base: str) -> DataFrame:
 def _judge_feed(spark: SparkSession, base: str, dst: str | None) -> str:
     """Judge the games that ended since the last call with the same ``dst``; returns ``dst``."""
     dst = dst or shared_dir(spark, "feed-games")
-    feed_dedupe_messages(spark, base, f"{dst}/messages")
-    feed_stream.start_judging_games(feed_stream.follow_deduped(spark, f"{dst}/messages/out"), dst, f"{dst}/checkpoint",
+    feed_stream.start_judging_games(stream_table(spark, base, "ply_feed"), dst, f"{dst}/checkpoint",
                                     {"availableNow": True}).awaitTermination()
     return dst
 
@@ -518,9 +517,13 @@ def feed_late_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_hourly_move_counts(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
-    """Moves per hour of play, late messages left out, from the messages that the stream has kept so far."""
-    messages = clean.stage(feed_dedupe_messages(spark, base, dst), shared_dir(spark, "feed"), None)
-    return feed.hourly_move_counts(messages, feed.late_messages(messages))
+    """Moves per hour of play without late ones; each hour is written once, when the watermark passes its end."""
+    dst, now = dst or shared_dir(spark, "feed-hours"), {"availableNow": True}
+    feed_stream.start_keeping_on_time(stream_table(spark, base, "ply_feed"), dst, f"{dst}/checkpoint", now).awaitTermination()
+    moves = spark.readStream.schema("msg_id long, game_id string, sent_at timestamp").option("recursiveFileLookup", "true") \
+        .parquet(f"{dst}/on_time")
+    feed_stream.start_hourly_counts(moves, f"{dst}/hours", f"{dst}/hours-checkpoint", now).awaitTermination()
+    return feed_stream.read_hourly_counts(spark, f"{dst}/on_time", f"{dst}/hours")
 
 
 def feed_game_status(spark: SparkSession, base: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """The live broadcast feed as streams: messages kept once, and games judged as they end.
 
-Delivery is at least once, so one message can arrive several times with a later
-``received_at``. The stream keeps, per ``msg_id``, the copy received first: a
-``min_by`` aggregation whose state lives in the checkpoint, so a restarted
-stream remembers every message it has already seen. In update mode each
-micro-batch emits only the messages whose first copy is new or earlier than
-before; they are written to their own ``batch_id=<n>`` folder in overwrite mode
-(a replayed batch replaces its own output). Reading takes, per message, the row
-of the latest batch that touched it, which is the earliest copy received.
-
-Games are judged by a second stream, which follows the output of the first. Its state holds the plies of every open game; the
+Delivery is at least once, so one message can arrive several times, in any order. The
+table of messages holds each once, as it was received first. A micro-batch is merged
+into it: messages lie in buckets of neighbouring ids, and only the buckets with new
+messages are replaced, from a staged copy that survives a stop. The table itself is
+all the stream needs to remember, so no state grows beside it.
+
+Hourly counts take two steps. The first keeps the messages that are on time, by the
+latest move seen before each; the second counts them in windows, whose state Spark drops
+once the watermark has passed and the window is written.
+
+Games are judged by a stream of their own. Its state holds the plies of every open game; the
 end message releases the game once, and what arrives for it later is ignored.
 """
 
@@ -23,44 +24,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plyscrub.operators.feed import FEED_COLUMNS, archive_rows, is_end, is_move, judge_finished
-from plyscrub.session import ship_package
+from plyscrub.operators.feed import (FEED_COLUMNS, LATE_AFTER, archive_rows, dedupe_messages, hourly_move_counts, is_end,
+                                     is_move, judge_finished, late_messages)
+from plyscrub.session import discard, exists, materialize, ship_package
 
-#: An open game: per ply its token, arrival and message. ``ended`` marks a game already released.
+#: An open game: per message its ply, token and arrival. ``ended`` marks a game already released.
 OPEN_GAME = "ended boolean, plies array<int>, sans array<string>, arrivals array<bigint>, msg_ids array<bigint>"
 FINISHED_GAME = "game_id string, max_ply int, moves array<string>, result string, finished_us bigint"
 
 
+#: Message ids in one bucket of the message table.
+BUCKET_IDS = 1 << 20
+BUCKET = f"msg_id div {BUCKET_IDS}"
+
+
+def merge_messages(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Merge a micro-batch into the message table at ``out``; repeating it changes nothing."""
+    spark = batch.sparkSession
+    batch = materialize(dedupe_messages(batch).withColumn("bucket", F.expr(BUCKET)), "feed-batch")
+    # Ids rise with time, so the messages of a batch lie in few buckets.
+    buckets = [r.bucket for r in batch.select("bucket").distinct().collect()]
+    if not buckets:
+        return
+    # Replacing a bucket removes it first. After a stop in between, the staged copy still has its rows.
+    staged = os.path.join(out, "_staged", str(batch_id))
+    made_here = not exists(spark, os.path.join(staged, "_SUCCESS"))
+    if made_here:
+        rows = batch
+        if exists(spark, out):
+            rows = rows.unionByName(spark.read.schema(batch.schema).parquet(out).where(F.col("bucket").isin(buckets)))
+        dedupe_messages(rows).withColumn("bucket", F.expr(BUCKET)).write.mode("overwrite").parquet(staged)
+    (spark.read.schema(batch.schema).parquet(staged).repartition("bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(out))
+    if made_here:
+        discard(spark, staged)
+
+
 def start_feed_dedupe(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start writing the first-received copy of every message of a streaming feed to ``out``."""
-    first = F.min_by(F.struct(*[F.col(c) for c in FEED_COLUMNS]), F.col("received_at"))
-    firsts = feed.groupBy("msg_id").agg(first.alias("m")).select("m.*")
+    """Start keeping the first-received copy of every message of a streaming feed in the table at ``out``."""
+    return _start(feed.writeStream.foreachBatch(lambda batch, batch_id: merge_messages(batch, batch_id, out)), checkpoint, trigger)
+
 
+def read_deduped(spark: SparkSession, out: str) -> DataFrame:
+    """The message table: one row per message."""
+    return spark.read.parquet(out).select(FEED_COLUMNS)
+
+
+def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def start_keeping_on_time(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start writing the moves that arrive on time to ``out/on_time``; the feed must come in order of arrival.
+
+    ``out/latest`` keeps the latest ``sent_at`` of each micro-batch, from which the next
+    ones go on. A repeated micro-batch replaces its own output.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        spark, seen = batch.sparkSession, os.path.join(out, "latest")
+        latest = None
+        if exists(spark, seen):
+            latest = spark.read.parquet(seen).where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+        messages = materialize(dedupe_messages(batch), "feed-batch")
+        on_time = messages.join(late_messages(messages, latest=latest).select("msg_id"), "msg_id", "left_anti").where(is_move())
+        on_time.select("msg_id", "game_id", "sent_at").write.mode("overwrite").parquet(os.path.join(out, "on_time", f"batch_id={batch_id}"))
+        messages.agg(F.max("sent_at").alias("latest")).write.mode("overwrite").parquet(os.path.join(seen, f"batch_id={batch_id}"))
 
-    writer = (firsts.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return _start(feed.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def read_deduped(spark: SparkSession, out: str) -> DataFrame:
-    """One row per message: the version written by the latest micro-batch that updated it.
+def start_hourly_counts(moves: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start writing the moves and games of each hour to ``out``, once, when the watermark passes the hour's end.
 
-    The merge is one ``max_by`` per message, a partial aggregation, so it needs no
-    sort and combines a message's versions before they are shuffled.
+    A game's moves are counted before its hour is, so no task holds all games of an hour.
     """
-    rows = spark.read.parquet(out)
-    latest = F.max_by(F.struct(*[F.col(c) for c in FEED_COLUMNS]), F.col("batch_id"))
-    return rows.groupBy("msg_id").agg(latest.alias("m")).select("m.*")
+    hour = F.window("sent_at", "1 hour")
+    once = moves.withWatermark("sent_at", LATE_AFTER).dropDuplicatesWithinWatermark(["msg_id"])
+    of_game = once.groupBy(hour.alias("hour"), "game_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = of_game.groupBy(F.window("hour", "1 hour").alias("w")).agg(F.sum("n").alias("n_moves"), F.count(F.lit(1)).alias("n_games"))
+    counts = counts.select(F.col("w.start").alias("window_start"), "n_moves", "n_games")
+    return _start(counts.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, trigger)
 
 
-def follow_deduped(spark: SparkSession, out: str) -> DataFrame:
-    """The messages that :func:`start_feed_dedupe` writes to ``out``, as a stream."""
-    schema = spark.read.parquet(out).select(FEED_COLUMNS).schema
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(out)
+def read_hourly_counts(spark: SparkSession, on_time: str, counts: str) -> DataFrame:
+    """Counts of all hours: those written, and those still open as they stand."""
+    written = spark.read.schema("window_start timestamp, n_moves long, n_games long").parquet(counts)
+    closed = written.agg(F.max("window_start") + F.expr("interval 1 hour")).first()[0]
+    moves = spark.read.parquet(on_time)
+    if closed:
+        moves = moves.where(F.col("sent_at") >= F.lit(closed))
+    return written.unionByName(hourly_move_counts(moves.dropDuplicates(["msg_id"])))
 
 
 def release_finished(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -72,22 +126,25 @@ def release_finished(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iter
     ended, *columns = state.get if state.exists else (False, [], [], [], [])
     if ended:
         return
-    first = {ply: (arrival, msg_id, san) for ply, san, arrival, msg_id in zip(*columns)}
+    # Of each message the copy received first, whatever else differs in the others.
+    first = {msg_id: (arrival, ply, san) for ply, san, arrival, msg_id in zip(*columns)}
     end = None
     for rows in batches:
         for kind, ply, san, result, sent, arrival, msg_id in zip(*(rows[c] for c in (
                 "kind", "ply", "san", "result", "sent_us", "received_us", "msg_id"))):
             if kind == "end":
                 end = min(end or (arrival, msg_id, result, sent), (arrival, msg_id, result, sent), key=lambda m: m[:2])
-            else:
-                first[ply] = min(first.get(ply, (arrival, msg_id, san)), (arrival, msg_id, san), key=lambda m: m[:2])
+            elif msg_id not in first or arrival < first[msg_id][0]:
+                first[msg_id] = (arrival, ply, san)
     if end is None:
-        plies = [int(p) for p in first]
-        arrivals, msg_ids, sans = (list(c) for c in zip(*first.values())) if first else ([], [], [])
-        state.update((False, plies, sans, [int(a) for a in arrivals], [int(m) for m in msg_ids]))
+        arrivals, plies, sans = zip(*first.values()) if first else ((), (), ())
+        state.update((False, [int(p) for p in plies], list(sans), [int(a) for a in arrivals], [int(m) for m in first]))
         return
     state.update((True, [], [], [], []))
-    in_time = {ply: san for ply, (arrival, _, san) in first.items() if arrival <= end[0]}
+    in_time = {}
+    for msg_id, (arrival, ply, san) in sorted(first.items(), key=lambda m: (m[1][0], m[0])):
+        if ply >= 1 and arrival <= end[0]:
+            in_time.setdefault(ply, san)
     last = int(max(in_time, default=0))
     yield pd.DataFrame({"game_id": [key[0]], "max_ply": [last], "moves": [[in_time.get(p) for p in range(1, last + 1)]],
                         "result": [end[2]], "finished_us": [end[3]]})
@@ -96,13 +153,13 @@ def release_finished(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iter
 def start_judging_games(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start judging every broadcast game once, when its end message arrives.
 
-    ``feed`` should hold each message once (:func:`follow_deduped`).
+    Messages may come several times; of each, the copy received first counts.
     ``out/judged`` receives all finished games with their verdict, ``out/archive`` the
     playable ones in archive form and ``out/quarantine`` the others. A micro-batch that
     is repeated after a stop replaces its own output, so no game is written twice.
     """
     ship_package(feed.sparkSession)
-    useful = feed.where(is_end() | (is_move() & (F.col("ply") >= 1))).select(
+    useful = feed.where(is_end() | is_move()).select(
         "game_id", "kind", F.coalesce("ply", F.lit(0)).alias("ply"), "san", "result",
         F.unix_micros("sent_at").alias("sent_us"), F.unix_micros("received_at").alias("received_us"), "msg_id")
     games = useful.groupBy("game_id").applyInPandasWithState(
@@ -118,7 +175,4 @@ def start_judging_games(feed: DataFrame, out: str, checkpoint: str, trigger: dic
         archive_rows(judged).write.mode("overwrite").parquet(path("archive"))
         judged.where(~F.col("is_valid")).write.mode("overwrite").parquet(path("quarantine"))
 
-    writer = games.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return _start(games.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
