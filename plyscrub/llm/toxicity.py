@@ -83,12 +83,14 @@ def fit(row: np.ndarray, column: np.ndarray, grade: np.ndarray, n_features: int,
     return x[:n_features], x[n_features] + np.concatenate([[0], np.cumsum(np.exp(x[n_features + 1:]))])
 
 
-def train_grader(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> Grader:
+def train_grader(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE, most: int = FEATURES,
+                 certain: float = CERTAIN) -> Grader:
     """Fit the weights on at most ``sample`` documents with a grade.
 
     ``docs`` has ``doc_id`` and ``text``; ``grades`` has ``doc_id`` and ``grade`` (0 for
     harmless, then 1, 2, ...). Null grades and texts are left out. Without two
-    different grades to learn from, every text gets severity 0.
+    different grades to learn from, every text gets severity 0. At most ``most`` features get
+    a weight, and only those whose texts differ in mean grade by ``certain`` standard errors.
     """
     none = Grader(np.zeros(1 << BITS), np.array([30.0]))
     graded = grades.where("grade is not null and doc_id is not null").select("doc_id", "grade", F.xxhash64("doc_id").alias("at"))
@@ -114,7 +116,7 @@ def train_grader(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> Gr
         return none
     tie = F.abs(F.avg("grade") - mean) * F.sqrt(F.count("*")) / spread
     best = [r["slot"] for r in seen.select("grade", F.explode("slots").alias("slot")).groupBy("slot")
-            .agg(tie.alias("tie")).where(F.col("tie") >= CERTAIN).orderBy(F.desc("tie"), "slot").limit(FEATURES).collect()]
+            .agg(tie.alias("tie")).where(F.col("tie") >= certain).orderBy(F.desc("tie"), "slot").limit(most).collect()]
     rows = seen.select("grade", F.array_intersect("slots", F.lit(best).cast("array<int>")).alias("slots")).toPandas()
     column = {slot: k for k, slot in enumerate(best)}
     at = np.repeat(np.arange(len(rows)), rows["slots"].map(len))
