@@ -55,9 +55,10 @@ def materialize(df, name: str):
 
 
 def input_bytes(df) -> int:
-    """Stored bytes that ``df`` reads, by Spark's own estimate; 0 if it has none."""
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size if size < 1 << 60 else 0
+    """Stored bytes of the tables that ``df`` reads, as far as Spark knows them."""
+    tables = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(tables.apply(k).stats().sizeInBytes()) for k in range(tables.size())]
+    return sum(size for size in sizes if size < 1 << 60)
 
 
 def ship_package(spark: SparkSession) -> None:
