@@ -1,11 +1,12 @@
 """Likelihood of texts under a subword unigram model that sums over all segmentations.
 
-A word is spelled by pieces of an existing vocabulary, and its probability is the sum
-over all ways to do so, from a forward recursion in log space. The vocabulary's own
-scores weigh the segmentations of the training texts; the expected counts of the
-pieces there give the probabilities that score the corpus. A whole word seen in
-training is one more way to write it. A plain word-frequency model is returned beside
-it for comparison.
+A word's probability is the sum over all paths through its lattice, from a forward
+recursion in log space. One edge spans the whole word if training has it; all other paths
+start with a switch to spelling and go on with pieces of an existing vocabulary. Each
+word in training gives up the same part of an occurrence to the switch (absolute
+discounting). The vocabulary's own scores weigh the segmentations of all distinct words
+there, and the expected counts give the probabilities of the pieces. A plain
+word-frequency model is returned beside it for comparison.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from .language_id import held_out
 
 #: Words whose counts every task gets; the counts of all others come by a join.
 FREQUENT = 100_000
-#: Share of the words that are spelled by pieces instead of written whole.
-SPELLED = 0.1
 #: Text bytes taken at once: the more, the fewer words are spelled twice.
 SLICE = 4 << 20
 #: Stands for the end of a text among the words.
@@ -37,25 +36,33 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 def read_pieces(model: str) -> tuple[list[bytes], np.ndarray]:
     """Pieces of a sentencepiece model in lower case, and the log of their prior probabilities.
 
-    A leading space marks the begin of a word. The scores of such a vocabulary rank
-    its pieces by frequency, so a piece's prior falls with its rank (Zipf's law).
-    Single bytes come last; with them every text can be spelled.
+    A leading space marks the begin of a word. Single bytes score lowest; with them
+    every text can be spelled.
     """
     from sentencepiece import SentencePieceProcessor
 
     with open(model, "rb") as file:
         vocabulary = SentencePieceProcessor(model_proto=file.read())
-    ranked = {}
+    scores = {}
     for k in range(vocabulary.get_piece_size()):
         piece = vocabulary.id_to_piece(k).replace("▁", " ").encode()
         special = vocabulary.is_control(k) or vocabulary.is_unknown(k) or vocabulary.is_byte(k)
         if not special and b" " not in piece[1:] and piece == piece.translate(LOWER.tobytes()):
-            ranked[piece] = -vocabulary.get_score(k)
-    last = max(ranked.values(), default=0) + 1
+            scores[piece] = vocabulary.get_score(k)
+    last = min(scores.values(), default=0) - 1
     for byte in range(256):
-        ranked.setdefault(bytes([byte]), last)
-    weight = 1 / (np.array(list(ranked.values())) + 10)
-    return list(ranked), np.log(weight / weight.sum())
+        scores.setdefault(bytes([byte]), last)
+    return list(scores), log_prior(np.array(list(scores.values())))
+
+
+def log_prior(scores: np.ndarray) -> np.ndarray:
+    """Log probabilities that a vocabulary's scores stand for.
+
+    A unigram vocabulary scores pieces by their log probability. One made by merging
+    numbers them 0, -1, -2 and so on by frequency, which falls with the rank (Zipf's law).
+    """
+    log_p = -np.log(10 - scores) if (scores == np.round(scores)).all() else scores
+    return log_p - np.logaddexp.reduce(log_p)
 
 
 class Lattice:
@@ -134,33 +141,33 @@ def distinct_words(data: np.ndarray, offsets: np.ndarray):
 
 
 def learn(training: DataFrame, pieces: list[bytes], prior: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """Counts of all words of ``training`` (word hash, c) and log probabilities of the pieces.
-
-    The last probability is that of a text's end.
-    """
+    """Counts of all words of ``training`` (word hash, c), and how often each vocabulary piece is used to spell them once each."""
     def count(batches):
-        lattice, uses, texts = Lattice(pieces, prior), np.zeros(len(pieces) + 1), 0
+        texts = 0
         for batch in batches:
             for part, data, offsets in text_slices(batch, limit=SLICE):
-                found, _, _, times, spelled = distinct_words(data, offsets)
-                uses[:-1] += lattice.expected(*spelled, times)
+                found, _, _, times, (spelled, _, stop) = distinct_words(data, offsets)
                 texts += len(part)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(found)), pa.array(times), pa.nulls(len(found), pa.int32()),
-                     pa.nulls(len(found), pa.float64())], ["word", "c", "piece", "uses"])
-        uses[-1] = texts
-        yield pa.RecordBatch.from_arrays([pa.array([END] + [None] * len(uses), pa.int64()), pa.array([texts] + [0] * len(uses), pa.int64()),
-                                          pa.array([None, *range(len(uses))], pa.int32()), pa.array([0.0, *uses])],
-                                         ["word", "c", "piece", "uses"])
-
-    found = map_batches(training.select("text"), count, "word long, c long, piece int, uses double")
-    # Words and pieces come from one pass and go to one table; a piece has no word.
-    found = materialize(found.groupBy("word", "piece").agg(F.sum("c").alias("c"), F.sum("uses").alias("uses")), "word-counts")
-    uses = np.zeros(len(pieces) + 1)
-    for piece, total in found.where("piece is not null").select("piece", "uses").collect():
-        uses[piece] = total
-    uses += 0.01  # a piece that never occurred stays possible
-    return found.where("piece is null and c > 0").select("word", "c"), np.log(uses / uses.sum())
+                spelling = pa.Array.from_buffers(pa.binary(), len(found), [
+                    None, pa.py_buffer(np.append(0, stop).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(spelled))])
+                yield pa.RecordBatch.from_arrays([pa.array(signed(found)), spelling, pa.array(times)], ["word", "spelling", "c"])
+        yield pa.RecordBatch.from_arrays([pa.array([END]), pa.array([b""]), pa.array([texts])], ["word", "spelling", "c"])
+
+    def spell(batches):
+        lattice, uses = Lattice(pieces, prior), np.zeros(len(pieces))
+        for batch in batches:
+            for part, data, offsets in text_slices(batch, "spelling", SLICE):
+                uses += lattice.expected(data, offsets[:-1], offsets[1:], np.ones(len(part)))
+        used = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(uses[used])], ["piece", "uses"])
+
+    found = map_batches(training.select("text"), count, "word long, spelling binary, c long")
+    found = materialize(found.groupBy("word", "spelling").agg(F.sum("c").alias("c")).where("c > 0"), "word-counts")
+    spelled = map_batches(found.where(F.col("word") != END).select("spelling"), spell, "piece int, uses double")
+    uses = np.full(len(pieces), 0.01)  # a piece that never occurred stays possible
+    for piece, total in spelled.groupBy("piece").agg(F.sum("uses")).collect():
+        uses[piece] += total
+    return found.select("word", "c"), uses
 
 
 def text_likelihoods(docs: DataFrame, training: DataFrame, model: str) -> DataFrame:
@@ -169,13 +176,13 @@ def text_likelihoods(docs: DataFrame, training: DataFrame, model: str) -> DataFr
     ``docs`` has ``text``; its other columns are kept. Adds ``n_tokens`` (words and
     the text's end), ``n_known`` (those that occur in training), ``train_tokens``,
     ``base_score`` (word frequencies with one added to each count) and ``score`` (the
-    lattice of pieces and whole words). Words are separated by white space, with A to Z in lower case. A
-    null text is an empty one. ``model`` is the path of a sentencepiece vocabulary,
+    sum over all spellings). Words are separated by white space, with A to Z in lower
+    case. A null text is an empty one. ``model`` is the path of a sentencepiece vocabulary,
     read on the driver.
     """
     pieces, prior = read_pieces(model)
-    counts, log_p = learn(training, pieces, prior)
-    total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    counts, uses = learn(training, pieces, prior)
+    total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).first()
     log_floor = np.log10(total[0] + total[1] + 1)
     # The count from which on there are at most FREQUENT words, from the number of words of each count.
     more = F.sum("n").over(Window.orderBy(F.desc("c")))
@@ -183,13 +190,16 @@ def text_likelihoods(docs: DataFrame, training: DataFrame, model: str) -> DataFr
     top = counts.where(F.col("c") >= F.lit(least)).toPandas().sort_values("word")
     frequent = docs.sparkSession.sparkContext.broadcast((top["word"].to_numpy(), top["c"].to_numpy()))
     ends = counts.where(F.col("word") == END).agg(F.coalesce(F.max("c"), F.lit(0))).first()[0]
-    end = float(np.log10((1 - SPELLED) * ends / max(1, total[0]) + SPELLED * np.exp(log_p[-1])))
+    # A token is a word as a whole, a spelled one or the end of a text; the last two stay possible without training.
+    log_p, steps = np.log(uses / uses.sum()), total[0] + 1
+    discount = (total[2] + 1) / (total[2] + 2 * total[3] + 2)
+    switch, end = float(np.log((discount * (total[1] - (ends > 0)) + 0.5) / steps)), float(np.log10((ends + 0.5) / steps))
     names = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
 
     number, rest, more = (spare_name(docs, name) for name in ("row", "rare", "more"))
 
     def score(batches):
-        lattice = Lattice(pieces, log_p[:-1])
+        lattice = Lattice(pieces, log_p)
         known, known_c = frequent.value
         for batch in batches:
             for part, data, offsets in text_slices(batch, limit=SLICE):
@@ -199,8 +209,9 @@ def text_likelihoods(docs: DataFrame, training: DataFrame, model: str) -> DataFr
                 at = np.minimum(np.searchsorted(known, signed(found)), max(0, len(known) - 1))
                 common = known[at] == signed(found) if len(known) else np.zeros(len(found), bool)
                 c = known_c[at] if len(known) else np.zeros(len(found))
-                pieced = lattice.word_log_p(*spelled)
-                whole = np.log10((1 - SPELLED) * c / max(1, total[0]) + SPELLED * np.exp(pieced), where=common, out=np.zeros(len(found)))
+                pieced = switch + lattice.word_log_p(*spelled)
+                again = np.log((c - discount) / steps, where=c > 0, out=np.full(len(found), -np.inf))
+                whole = np.logaddexp(again, pieced) / np.log(10)
                 rare = np.flatnonzero(~common[back])
                 pair, times = np.unique(row[rare] * len(found) + back[rare], return_counts=True) if len(rare) else (rare, rare)
                 edge = np.searchsorted(pair, np.arange(n + 1) * max(1, len(found)))
@@ -222,11 +233,11 @@ def text_likelihoods(docs: DataFrame, training: DataFrame, model: str) -> DataFr
                                               f"{rest} array<struct<word:long,times:int,pieced:double>>")
     scored = map_batches(kept, score, schema).withColumn(number, F.monotonically_increasing_id())
     scored = materialize(scored, "scored-texts")
-    whole = F.log10((1 - SPELLED) * F.col("c") / max(1, total[0]) + SPELLED * F.pow(F.lit(10.0), "pieced"))
+    whole = F.when(F.col("c") > 0, F.log10((F.col("c") - discount) / steps + F.pow(F.lit(10.0), "pieced")))
     rare = (scored.select(F.col(number).alias("text_row"), F.inline(rest)).join(counts, "word", "left").groupBy(F.col("text_row").alias(number))
             .agg(F.struct(F.sum(F.when(F.col("c") > 0, F.col("times"))).alias("known"),
                           F.sum(F.col("times") * F.log10(F.coalesce("c", F.lit(0)) + 1)).alias("base"),
-                          F.sum(F.col("times") * F.coalesce(whole, F.col("pieced") + float(np.log10(SPELLED)))).alias("score")).alias(more)))
+                          F.sum(F.col("times") * F.coalesce(whole, "pieced")).alias("score")).alias(more)))
     return scored.join(rare, number, "left").select(
         *names, "n_tokens", (F.col("n_known") + F.coalesce(f"{more}.known", F.lit(0))).alias("n_known"),
         F.lit(total[0]).cast("long").alias("train_tokens"),

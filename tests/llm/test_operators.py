@@ -147,6 +147,39 @@ def test_lattice_sums_over_all_segmentations():
     assert math.isclose(uses @ [1, 1, 2, 3], 5)
 
 
+def test_score_equals_listing_every_path(spark):
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    pieces, prior = text_likelihood.read_pieces(model)
+    training, texts = ["the cat the end", "The é cat", None, "a the"], ["the catz", "é", "", None, "Zq a a"]
+    spellings = lambda t: [()] if not t else [(t[:n], *rest) for n in range(1, len(t) + 1) if t[:n] in prior_of for rest in spellings(t[n:])]
+    tokens = lambda t: [b" " + w.encode() for w in (t or "").lower().split()] + [b""]
+    prior_of = dict(zip(pieces, np.exp(prior)))
+    count = collections.Counter(w for t in training for w in tokens(t))
+    uses = dict.fromkeys(pieces, 0.01)
+    for word in filter(None, count):
+        weight = {way: math.prod(map(prior_of.get, way)) for way in spellings(word)}
+        for way, w in weight.items():
+            for piece in way:
+                uses[piece] += w / sum(weight.values())
+    all_uses, steps, by_count = sum(uses.values()), sum(count.values()) + 1, collections.Counter(count.values())
+    discount = (by_count[1] + 1) / (by_count[1] + 2 * by_count[2] + 2)
+    switch = (discount * (len(count) - 1) + 0.5) / steps
+    p = lambda w: (max(0, count[w] - discount) / steps + switch * sum(math.prod(uses[x] / all_uses for x in way) for way in spellings(w))
+                   if w else (count[w] + 0.5) / steps)
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "id int, text string")
+    for frequent in (text_likelihood.FREQUENT, 1):  # the counts of all other words come by a join
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(text_likelihood, "FREQUENT", frequent)
+            got = {r.id: r.score for r in text_likelihood.text_likelihoods(frame(texts), frame(training), model).collect()}
+        assert got == pytest.approx({k: sum(math.log10(p(w)) for w in tokens(t)) for k, t in enumerate(texts)}, rel=1e-9)
+
+
+def test_prior_of_merged_and_unigram_vocabularies():
+    merged, unigram = text_likelihood.log_prior(np.array([0.0, -1, -5])), text_likelihood.log_prior(np.log([0.2, 0.1, 0.1]))
+    assert np.allclose(np.exp(unigram), [0.5, 0.25, 0.25])
+    assert math.isclose(np.exp(merged).sum(), 1) and (np.diff(merged) < 0).all()
+
+
 def test_leaks_in_any_order(spark, odd):
     item = "One two three four five six seven. Alpha beta gamma delta epsilon zeta eta."
     turned = "alpha beta gamma delta epsilon zeta eta, one two three four five six seven"
