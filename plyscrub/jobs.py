@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyscrub.operators import checks, dedupe, feed, replay, reports, runlog, sampling, sequences, shape, shards
+from plyscrub.operators import checks, dedupe, feed, replay, reports, respelling, runlog, sampling, sequences, shape, shards
 from plyscrub.plans import clean, incremental
 from plyscrub.streaming import clean as streaming
 from plyscrub.streaming import feed as feed_stream
@@ -241,6 +241,14 @@ def clean_dataset(spark: SparkSession, base: str, start: int | None = None, end:
     return clean.clean_dataset(spark, _games(spark, base), dst, start, end)
 
 
+def repair_notation(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
+    """Respell moves written with marks, numbers or figurines; the whole table goes to ``dst``, ready for cleaning."""
+    dst = dst or shared_dir(spark, "respelled")
+    respelled = respelling.respell(_games(spark, base))
+    shape.unpack_turns(respelled.drop("ply_count", "before", "n_replaced")).write.mode("overwrite").parquet(f"{dst}/{GAMES}.parquet")
+    return respelling.respelling_report(respelled)
+
+
 def clean_idempotence_check(spark: SparkSession, base: str) -> DataFrame:
     """Files of the stored clean output (``clean_games``) that today's rules would change."""
     stored = replay.spread(read_table(spark, base, "clean_games"))
