@@ -297,6 +297,15 @@ def normalize_player_handles(spark: SparkSession, base: str) -> DataFrame:
     return dedupe.normalize_player_handles(_games(spark, base))
 
 
+def merge_game_sources(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
+    """One database of the archive, the stored clean output and the finished broadcasts, every game once; written to ``dst``."""
+    merged = dedupe.merge_sources({
+        "archive": replay.canonicalize_moves(_games(spark, base)).where("is_valid"),
+        "stored": replay.playable_packed(read_table(spark, base, "clean_games")),
+        "broadcast": replay.playable_packed(feed_archive_append(spark, base))})
+    return clean.stage(merged, dst or shared_dir(spark, "merged-games"), None)
+
+
 # ----- samples and sketches ---------------------------------------------------------------
 def approx_distinct_game_ids(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct game ids (HyperLogLog++) and exact non-NULL id rows."""

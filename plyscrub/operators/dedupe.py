@@ -7,6 +7,8 @@ across a third of the table still travels as one combined row per task.
 
 from __future__ import annotations
 
+import functools
+
 import unicodedata
 
 import pandas as pd
@@ -147,3 +149,28 @@ def normalize_player_handles(games: DataFrame) -> DataFrame:
     mapped = counts.withColumn("handle", _normalized_handle(F.col("raw")))
     return mapped.withColumn("n_spellings", F.count(F.lit(1)).over(Window.partitionBy("handle"))) \
         .select("raw", "handle", "n_rows", "n_spellings")
+
+
+# Equal move lists of this many plies are one game; shorter ones also need the same id.
+TELLING_PLIES = 20
+
+
+def merge_sources(sources: dict[str, DataFrame]) -> DataFrame:
+    """One row per game of several sources (``game_id``, ``uci_moves``), named in order of preference.
+
+    Adds ``n_<name>``, the game's rows in each source. ``game_id`` is the smallest id in
+    the first source that has the game. Short games without an id are told apart from all
+    others, so they are not grouped and many of them cannot burden one task.
+    """
+    rows = functools.reduce(DataFrame.unionByName, [
+        games.select("game_id", "uci_moves", F.lit(rank).alias("rank")) for rank, games in enumerate(sources.values())])
+    short = F.size("uci_moves") < TELLING_PLIES
+    alone = short & F.col("game_id").isNull()
+    named = F.element_at(F.array(*map(F.lit, sources)), F.col("rank") + 1).alias("source")
+    counts = [F.count_if(F.col("rank") == rank).alias(f"n_{name}") for rank, name in enumerate(sources)]
+    first = F.min(F.struct("rank", F.col("game_id").isNull().alias("unnamed"), "game_id")).alias("first")
+    merged = (rows.where(~alone).groupBy("uci_moves", F.when(short, F.col("game_id")).alias("short_id")).agg(first, *counts)
+              .select("first.game_id", "first.rank", "uci_moves", *[f"n_{name}" for name in sources]))
+    single = rows.where(alone).select("game_id", "rank", "uci_moves", *[
+        (F.col("rank") == rank).cast("bigint").alias(f"n_{name}") for rank, name in enumerate(sources)])
+    return merged.unionByName(single).select("game_id", named, "uci_moves", *[f"n_{name}" for name in sources])

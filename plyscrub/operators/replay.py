@@ -213,6 +213,14 @@ def _with_moves(wide: DataFrame, notation: str, ply_limit: int | None, spread_ro
         *[F.col(f"`{c}`") for c in df.columns], F.col("_r.is_valid").alias("is_valid"), F.col("_r.moves").alias(f"{notation}_moves"))
 
 
+def playable_packed(games: DataFrame, ply_limit: int | None = PLY_LIMIT) -> DataFrame:
+    """``game_id`` and ``uci_moves`` of the playable games among packed ones (``ply_count``, ``moves``)."""
+    ship_package(games.sparkSession)
+    played = spread(games.select("game_id", "ply_count", "moves"))
+    return played.select("game_id", _moves_udf(ply_limit, "uci")("ply_count", "moves").alias("r")).where("r.is_valid").select(
+        "game_id", F.col("r.moves").alias("uci_moves"))
+
+
 def canonicalize_moves(wide: DataFrame, ply_limit: int | None = PLY_LIMIT) -> DataFrame:
     """Each game's playable prefix rewritten as coordinate moves (``e2e4``, castling ``e1g1``)."""
     return with_uci_moves(wide.select("part", "game_id", *[c for c in wide.columns if c in _TURN_SET

@@ -239,6 +239,25 @@ def test_broadcasts(spark, base):
                                                  if m.kind == "move" and not MOVE.fullmatch(m.san or "")])
 
 
+def test_merged_sources(spark, base, games):
+    rows = {"archive": [(g.game_id, g.n, g.cells[:max(0, g.n or 0)]) for g in games],
+            "stored": [(g.game_id, g.ply_count, g.moves) for g in table_rows(base, "clean_games")],
+            "broadcast": [(r.game_id, r.ply_count, r.moves) for r in jobs.feed_archive_append(spark, base).collect()]}
+    merged = {}
+    for source, found in rows.items():
+        for at, ((i, _, _), verdict) in enumerate(zip(found, _board.judge_many([r[1:] for r in found], want_moves="uci"))):
+            if not verdict[0]:
+                moves = tuple(verdict[5])
+                key = moves, None if len(moves) >= 20 else i if i is not None else (source, at)
+                merged.setdefault(key, []).append((source, i))
+    want = []
+    for (moves, _), copies in merged.items():
+        first = copies[0][0]
+        ids = [i for source, i in copies if source == first and i is not None]
+        want.append((min(ids, default=None), first, moves, *(sum(source == s for source, _ in copies) for s in rows)))
+    same(jobs.merge_game_sources(spark, base), want)
+
+
 @pytest.mark.parametrize("name, table, key, order, token, job", [
     ("chat", "conversations", "conv_id", ["turn", "role", "text"], "role", jobs.validate_chat_sequences),
     ("funnel", "events", "user_id", ["ts", "event_id", "event_type", "value", "props"], "event_type", jobs.validate_funnel_sequences),
