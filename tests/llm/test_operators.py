@@ -174,6 +174,15 @@ def test_score_equals_listing_every_path(spark):
         assert got == pytest.approx({k: sum(math.log10(p(w)) for w in tokens(t)) for k, t in enumerate(texts)}, rel=1e-9)
 
 
+def test_likelihood_without_training(spark):
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "id int, text string")
+    rows = {r.id: r for r in text_likelihood.text_likelihoods(docs, docs.limit(0), model).collect()}
+    assert [rows[k].n_tokens for k in (1, 2)] == [3, 1] and all(r.n_known == r.train_tokens == 0 for r in rows.values())
+    assert -math.inf < rows[1].score < rows[2].score < 0
+    assert text_likelihood.text_likelihoods(docs.limit(0), docs, model).count() == 0
+
+
 def test_prior_of_merged_and_unigram_vocabularies():
     merged, unigram = text_likelihood.log_prior(np.array([0.0, -1, -5])), text_likelihood.log_prior(np.log([0.2, 0.1, 0.1]))
     assert np.allclose(np.exp(unigram), [0.5, 0.25, 0.25])
