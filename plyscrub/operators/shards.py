@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyscrub.functions.notation import ply_count
-from plyscrub.session import materialize
+from plyscrub.session import materialize, ship_package
 
 UNKNOWN_WEIGHT = 65
 SALTS = 64
@@ -143,6 +143,7 @@ def greedy_shards(df: DataFrame, weight: Column, n: int, order: list[Column]) ->
     fixed however often later stages read them.
     """
     spark = df.sparkSession
+    ship_package(spark)
     weighted = df.withColumn("weight", weight)
     ranked = (weighted.orderBy(F.col("weight").desc(), *order, F.rand(17))
               .withColumn("_task", F.spark_partition_id())
@@ -162,7 +163,9 @@ def greedy_shards(df: DataFrame, weight: Column, n: int, order: list[Column]) ->
         before += m
     blocks = spark.createDataFrame(
         [(w, heavier[w], starts[w]) for w, _ in counts], "weight bigint, _heavier bigint, _totals array<bigint>")
-    numbered = (ranked.join(blocks, "weight").join(F.broadcast(task_offset), "_task")
+    # Spark knows no size of the blocks and takes a few columns of a wide table for small,
+    # so without a hint it would send all rows to every executor.
+    numbered = (ranked.join(F.broadcast(blocks), "weight").join(F.broadcast(task_offset), "_task")
                 .withColumn("_j", F.col("_off") + F.expr(f"_mid & {(1 << _INDEX_BITS) - 1}") - F.col("_heavier")))
 
     @F.pandas_udf("int")
