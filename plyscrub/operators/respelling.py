@@ -32,6 +32,9 @@ def respell(wide: DataFrame) -> DataFrame:
     ``before`` holds the cells as they were.
     """
     games = pack_turns(with_ply_count(wide))
+    # Few games have an odd cell; all others are left after one look at each cell.
+    read = clip(F.slice(CELLS, 1, replay.PLY_LIMIT), F.col("ply_count"))
+    suspect = F.exists(read, lambda cell: (cell != "") & ~is_well_formed_san(cell))
 
     def better(cell: Column, at: Column) -> Column:
         new = plain_spelling(cell)
@@ -40,9 +43,11 @@ def respell(wide: DataFrame) -> DataFrame:
 
     others = [F.col(f"`{c}`") for c in games.columns if c != CELLS]
     after = games.select(*others, F.col(CELLS).alias("before"),
-                         F.transform(CELLS, better).alias(CELLS, metadata=games.schema[CELLS].metadata))
+                         F.when(suspect, F.transform(CELLS, better)).otherwise(F.col(CELLS))
+                         .alias(CELLS, metadata=games.schema[CELLS].metadata))
     changed = F.zip_with("before", CELLS, lambda a, b: ~a.eqNullSafe(b))
-    return after.withColumn("n_replaced", F.size(F.filter(changed, lambda x: x)).cast("bigint"))
+    n_replaced = F.when(F.col("before") == F.col(CELLS), 0).otherwise(F.size(F.filter(changed, lambda x: x)))
+    return after.withColumn("n_replaced", n_replaced.cast("bigint"))
 
 
 def respelling_report(respelled: DataFrame) -> DataFrame:
