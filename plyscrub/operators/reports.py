@@ -49,10 +49,15 @@ def reject_log(judged: DataFrame) -> DataFrame:
 
 def quarantine(judged: DataFrame) -> DataFrame:
     """Corrupt rows with every original column plus reason, fail_ply, fail_turn and fail_token."""
+    return unpack_turns(rejected(judged))
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    """The rows of :func:`quarantine` with packed turn columns."""
     drop = {"is_valid", "plies_applied", "ending"}
-    return unpack_turns(judged.where(corrupt()).select(
+    return judged.where(corrupt()).select(
         *[F.col(f"`{c}`") for c in judged.columns if c not in drop],
-        turn_key(F.col("fail_ply")).alias("fail_turn")))
+        turn_key(F.col("fail_ply")).alias("fail_turn"))
 
 
 def corrupted_ids(judged: DataFrame) -> DataFrame:
