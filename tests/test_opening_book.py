@@ -3,6 +3,7 @@
 import collections
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,3 +34,10 @@ def test_book_adds_up_the_traces(spark, data_dir, folder):
         if result[game] in ("1-0", "1/2-1/2", "0-1"):
             want[position, uci][("1-0", "1/2-1/2", "0-1").index(result[game]) + 1] += 1
     assert want and {(r[0], r[1]): list(r[2:]) for r in replay.opening_book(games).collect()} == dict(want)
+
+
+def test_moves_are_counted_before_the_shuffle():
+    games = pa.RecordBatch.from_pydict({"Result": ["1-0", "0-1", None, "1-0"], "ply_count": [1, 1, 1, 2], "cells": [["e4"], ["e4"], ["e4"], ["e4"]]})
+    (counted,) = replay._count_moves(replay.PLY_LIMIT)([games])
+    # The last game lacks a move, so it is not playable.
+    assert [[*row.values()][1:] for row in counted.to_pylist()] == [["e2e4", 3, 1, 0, 1]]
