@@ -55,3 +55,11 @@ def test_whole_table_jobs_carry_packed_rows(spark, tmp_path, monkeypatch):
     # Games are dealt over tasks before they are held in memory.
     monkeypatch.setattr(reports, "throughput_metrics", lambda games, judge: games)
     assert jobs.throughput_metrics(spark, base).rdd.getNumPartitions() >= 8
+
+
+def test_parts_are_replaced_from_packed_games(spark, tmp_path):
+    dataset, games = str(tmp_path / "games"), wide(spark, ("a", "1", ["e4"]), ("b", "1", ["d4"]))
+    clean.import_dataset(games, dataset)
+    clean.replace_parts(shape.pack_turns(games.where("game_id = 'b'")), dataset, [])
+    stored = spark.read.parquet(dataset)
+    assert sorted(stored.columns) == sorted(games.columns) and [r.W1 for r in stored.collect()] == ["d4"]
