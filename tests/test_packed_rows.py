@@ -63,3 +63,9 @@ def test_parts_are_replaced_from_packed_games(spark, tmp_path):
     clean.replace_parts(shape.pack_turns(games.where("game_id = 'b'")), dataset, [])
     stored = spark.read.parquet(dataset)
     assert sorted(stored.columns) == sorted(games.columns) and [r.W1 for r in stored.collect()] == ["d4"]
+
+
+def test_only_wanted_columns_of_a_trace(spark):
+    games = wide(spark, ("a", "2", ["e4", "e5"]), ("b", "2", ["e4", "c5"]))
+    fens = replay.position_trace(games, columns=["fen"])
+    assert fens.columns == ["fen"] and sorted(fens.collect()) == sorted(replay.position_trace(games).select("fen").collect())
