@@ -34,18 +34,23 @@ def dedupe_exact_rows(games: DataFrame) -> DataFrame:
     narrow row; the original columns are restored afterwards, the identifying
     ones first.
     """
+    return lead_with(unpack_turns(_distinct_packed(games)), ["part", "game_id", "PlyCount", "n_copies"])
+
+
+def _distinct_packed(games: DataFrame) -> DataFrame:
+    """Distinct rows with ``n_copies``, their turn columns packed."""
     packed_rows = pack_turns(games)
-    counted = packed_rows.groupBy(*_cols(packed_rows)).agg(F.count(F.lit(1)).alias("n_copies"))
-    return lead_with(unpack_turns(counted), ["part", "game_id", "PlyCount", "n_copies"])
+    return packed_rows.groupBy(*_cols(packed_rows)).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def duplicate_game_ids(games: DataFrame) -> DataFrame:
     """Ids carried by at least two different rows, with copies, parts and corrupt rows counted.
 
     Only the rows of such ids are replayed, and each distinct row only once (its
-    verdict is weighted by its number of copies).
+    verdict is weighted by its number of copies). Rows stay packed: with four hundred
+    columns, joining them by id takes several times the memory.
     """
-    distinct = dedupe_exact_rows(games.where(F.col("game_id").isNotNull()))
+    distinct = _distinct_packed(games.where(F.col("game_id").isNotNull()))
     ids = (distinct.groupBy("game_id").agg(F.count(F.lit(1)).alias("n_distinct"))
            .where(F.col("n_distinct") >= 2))
     rows = distinct.join(ids.select("game_id"), "game_id", "left_semi")

@@ -4,7 +4,7 @@ from pyspark.sql import types as T
 
 from plyscrub import jobs
 from plyscrub.functions.notation import TURN_KEYS
-from plyscrub.operators import replay, reports, shape
+from plyscrub.operators import dedupe, replay, reports, shape
 from plyscrub.plans import clean
 
 
@@ -57,6 +57,12 @@ def test_whole_table_jobs_carry_packed_rows(spark, tmp_path, monkeypatch):
     assert jobs.throughput_metrics(spark, base).rdd.getNumPartitions() >= 8
 
 
+def test_rows_of_shared_ids_are_joined_packed(spark):
+    found = dedupe.duplicate_game_ids(wide(spark, ("a", "1", ["e4"]), ("a", "1", ["e5"]), ("b", "1", ["d4"])))
+    assert "element_at" not in plan(found)
+    assert [tuple(r) for r in found.collect()] == [("a", 2, 2, 1, 1)]
+
+
 def test_parts_are_replaced_from_packed_games(spark, tmp_path):
     dataset, games = str(tmp_path / "games"), wide(spark, ("a", "1", ["e4"]), ("b", "1", ["d4"]))
     clean.import_dataset(games, dataset)
