@@ -75,3 +75,8 @@ def test_only_wanted_columns_of_a_trace(spark):
     games = wide(spark, ("a", "2", ["e4", "e5"]), ("b", "2", ["e4", "c5"]))
     fens = replay.position_trace(games, columns=["fen"])
     assert fens.columns == ["fen"] and sorted(fens.collect()) == sorted(replay.position_trace(games).select("fen").collect())
+
+
+def test_verdicts_are_written_without_a_sort(spark, tmp_path):
+    clean.clean_dataset(spark, wide(spark, ("a", "1", ["e4"]), ("b", "1", ["e5"])), str(tmp_path))
+    assert not list((tmp_path / "verdicts").glob("part=*")) and list((tmp_path / "clean").glob("part=*"))
