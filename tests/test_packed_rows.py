@@ -77,6 +77,20 @@ def test_only_wanted_columns_of_a_trace(spark):
     assert fens.columns == ["fen"] and sorted(fens.collect()) == sorted(replay.position_trace(games).select("fen").collect())
 
 
+def test_joined_cells_come_back_as_they_were(spark):
+    # Made-up cells: the last lists hold the marks between joined cells and for NULL.
+    lists = [["e4", None, "", "e5"], [None], [""], [], None, ["a\x1fb", "c"], ["\x1e", None]]
+    games = spark.createDataFrame([(k, cells) for k, cells in enumerate(lists)], "game_id int, _cells array<string>")
+    seen = []
+
+    def shuffle(df):
+        seen.extend(r._cells.text for r in df.orderBy("game_id").collect())
+        return df.repartition(3)
+
+    back = {r.game_id: r._cells for r in shape.shuffled_joined(games, shuffle).collect()}
+    assert back == dict(enumerate(lists)) and [t is None for t in seen] == [False] * 3 + [True] * 4
+
+
 def test_verdicts_are_written_without_a_sort(spark, tmp_path):
     clean.clean_dataset(spark, wide(spark, ("a", "1", ["e4"]), ("b", "1", ["e5"])), str(tmp_path))
     assert not list((tmp_path / "verdicts").glob("part=*")) and list((tmp_path / "clean").glob("part=*"))
