@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyscrub.functions.notation import ply_count
+from plyscrub.operators.shape import shuffled_joined, unpack_turns
 from plyscrub.session import materialize, ship_package
 
 UNKNOWN_WEIGHT = 65
@@ -47,8 +48,8 @@ def balanced_shards(df: DataFrame, weight: Column, n: int) -> DataFrame:
     counts = keyed.groupBy("weight", "_salt").agg(F.count(F.lit(1)).alias("_c"))
     order = Window.orderBy(F.col("weight").desc(), F.col("_salt")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(order), F.lit(0))).drop("_c")
-    numbered = keyed.join(offsets, ["weight", "_salt"]).withColumn(
-        "_idx", F.col("_off") + F.row_number().over(Window.partitionBy("weight", "_salt").orderBy("_id")) - 1)
+    index = F.col("_off") + F.row_number().over(Window.partitionBy("weight", "_salt").orderBy("_id")) - 1
+    numbered = shuffled_joined(keyed, lambda rows: rows.join(offsets, ["weight", "_salt"]).withColumn("_idx", index))
     return numbered.withColumn("shard", snake_shard(F.col("_idx"), n)).drop("_id", "_salt", "_off", "_idx")
 
 
@@ -58,8 +59,10 @@ def shard_totals(sharded: DataFrame) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, n: int, dst: str) -> None:
-    """Write one file per shard (``shard=<k>/``), each holding that shard's rows."""
-    (sharded.repartitionById(n, "shard").write.mode("overwrite").partitionBy("shard").parquet(dst))
+    """Write one file per shard (``shard=<k>/``), each holding that shard's rows; games may be packed."""
+    # Sorted before they are unpacked: the writer wants order by shard, and wide rows take several times the memory.
+    rows = shuffled_joined(sharded, lambda packed: packed.repartitionById(n, "shard").sortWithinPartitions("shard"))
+    unpack_turns(rows).write.mode("overwrite").partitionBy("shard").parquet(dst)
 
 
 # ----- longest-first greedy ------------------------------------------------------

@@ -94,3 +94,12 @@ def test_joined_cells_come_back_as_they_were(spark):
 def test_verdicts_are_written_without_a_sort(spark, tmp_path):
     clean.clean_dataset(spark, wide(spark, ("a", "1", ["e4"]), ("b", "1", ["e5"])), str(tmp_path))
     assert not list((tmp_path / "verdicts").glob("part=*")) and list((tmp_path / "clean").glob("part=*"))
+
+
+def test_shards_are_written_from_packed_games(spark, tmp_path):
+    wide(spark, ("a", "1", ["e4"]), ("b", "1", ["e5"]), ("c", "1", ["d4"])).write.parquet(str(tmp_path / "game_moves.parquet"))
+    report = jobs.write_balanced_shards(spark, str(tmp_path), dst=str(tmp_path / "out")).collect()
+    assert sum(r.n_games for r in report) == 2
+    # The verdicts, packed, and the shards: no further copy with a column for each ply.
+    assert {p.name for p in (tmp_path / "out").iterdir()} == {"verdicts", "shards"}
+    assert {r.W1 for r in spark.read.parquet(str(tmp_path / "out" / "shards")).collect()} == {"e4", "d4"}
