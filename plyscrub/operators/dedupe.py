@@ -165,10 +165,11 @@ def merge_sources(sources: dict[str, DataFrame]) -> DataFrame:
 
     Adds ``n_<name>``, the game's rows in each source. ``game_id`` is the smallest id in
     the first source that has the game. Short games without an id are told apart from all
-    others, so they are not grouped and many of them cannot burden one task.
+    others, so they are not grouped and many of them cannot burden one task. The sources are
+    stored first, as both kinds of games are taken from them and working them out takes a replay.
     """
-    rows = functools.reduce(DataFrame.unionByName, [
-        games.select("game_id", "uci_moves", F.lit(rank).alias("rank")) for rank, games in enumerate(sources.values())])
+    rows = materialize(functools.reduce(DataFrame.unionByName, [
+        games.select("game_id", "uci_moves", F.lit(rank).alias("rank")) for rank, games in enumerate(sources.values())]), "playable-games")
     short = F.size("uci_moves") < TELLING_PLIES
     alone = short & F.col("game_id").isNull()
     named = F.element_at(F.array(*map(F.lit, sources)), F.col("rank") + 1).alias("source")

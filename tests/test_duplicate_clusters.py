@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from plyscrub.functions.notation import TURN_KEYS
 from plyscrub.operators import dedupe
 from plyscrub.sources.tables import read_table
@@ -48,3 +50,18 @@ def test_clusters_match_union_find(spark, data_dir, folder):
     want = {x: (min(m), len(m)) for m in members.values() if len(m) >= 2 for x in m}
     got = {r.game_id: (r.cluster, r.cluster_size) for r in dedupe.duplicate_clusters(games).collect()}
     assert got == want
+
+
+def test_merging_works_out_each_source_once(spark):
+    """Short games without an id are told apart from the others, and neither kind needs a second replay."""
+    replayed = spark.sparkContext.accumulator(0)
+
+    def replay(game_id):
+        replayed.add(1)
+        return ["e2e4"] * (30 if game_id == "long" else 1)
+
+    games = spark.createDataFrame([("long",), ("short",), (None,), (None,)], "game_id string")
+    games = games.withColumn("uci_moves", F.udf(replay, "array<string>").asNondeterministic()("game_id"))
+    merged = dedupe.merge_sources({"archive": games}).collect()
+    assert sorted((r.game_id or "", len(r.uci_moves), r.n_archive) for r in merged) == [("", 1, 1), ("", 1, 1), ("long", 30, 1), ("short", 1, 1)]
+    assert replayed.value == 4
