@@ -3,7 +3,6 @@
 import os
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from plyscrub.functions.notation import TURN_KEYS
